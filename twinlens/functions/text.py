@@ -63,3 +63,28 @@ def remove_stop_words(
     words = [w.lower() for w in (ENGLISH_STOP_WORDS if stop_words is None else stop_words)]
     stop = F.array(*[F.lit(w) for w in words])
     return F.filter(_col(tokens), lambda t: ~F.array_contains(stop, F.lower(t)))
+
+
+# SQL forms of the same expressions, for pipeline stages that must be saved
+# with a model (SQLTransformer statements).  Backslashes are doubled because
+# Spark SQL string literals unescape them once before the regex sees them.
+_WS_SQL = "[ \\\\t\\\\n\\\\x0B\\\\f\\\\r]"
+
+
+def tokenize_sql(column: str) -> str:
+    """SQL text of ``tokenize(column)``."""
+    c = f"`{column}`"
+    trimmed = f"regexp_replace({c}, '{_WS_SQL}+$', '')"
+    lowered = f"regexp_replace(lower({c}), '{_WS_SQL}+$', '')"
+    return (
+        f"CASE WHEN {c} IS NULL THEN CAST(NULL AS ARRAY<STRING>) "
+        f"WHEN {trimmed} = '' AND {c} <> '' THEN CAST(array() AS ARRAY<STRING>) "
+        f"ELSE split({lowered}, '{_WS_SQL}', -1) END"
+    )
+
+
+def remove_stop_words_sql(column: str, stop_words: Iterable[str] | None = None) -> str:
+    """SQL text of ``remove_stop_words(column)``."""
+    words = [w.lower() for w in (ENGLISH_STOP_WORDS if stop_words is None else stop_words)]
+    listed = ", ".join("'" + w.replace("\\", "\\\\").replace("'", "\\'") + "'" for w in words)
+    return f"filter(`{column}`, t -> NOT array_contains(array({listed}), lower(t)))"
