@@ -57,3 +57,14 @@ def unseen_category_values(
     return categorical.join(F.broadcast(categories.select("slot", "value")), ["slot", "value"], "left_anti").select(
         *key_cols, F.col("slot").cast("int").alias("slot"), "value"
     )
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a training table at least one partition per core before fitting.
+
+    Tree learners make one pass per tree level, so a table read from a
+    single file split would otherwise train on one core.  Larger inputs
+    already have enough partitions and are left as they are (no shuffle).
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

@@ -19,6 +19,7 @@ from twinlens.operators.features import (
     category_indexer,
     category_table,
     pair_features,
+    spread,
     unseen_category_values,
 )
 from twinlens.operators.splits import best_gini_split
@@ -135,7 +136,7 @@ def vector_best_stump(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------- models
 def _holdout(rows: DataFrame, key: str = "id", train_fraction: float = 0.7):
     train, test = train_test(rows.withColumn("features", as_vector("features")), key, train_fraction)
-    return train, test
+    return spread(train.select("features", "y")).persist(), test
 
 
 def _accuracy(scored: DataFrame, predicted_one) -> DataFrame:
@@ -207,7 +208,7 @@ def boosted_score_pipeline(rounds: int = BOOSTING_ROUNDS) -> Pipeline:
 
 def fit_vector_forest(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, int]:
     rows, width = training_rows(spark, data_dir, "vector_train_lines", TRAIN_LINES)
-    train = rows.select(as_vector("features").alias("features"), "y").persist()
+    train = spread(rows.select(as_vector("features").alias("features"), "y")).persist()
     model = forest_score_pipeline().fit(train)
     train.unpersist()
     return model, width
@@ -247,7 +248,7 @@ def vector_forest_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_boosted_score(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     rows, width = training_rows(spark, data_dir, "vector_train_short", TRAIN_SHORT)
-    train = rows.select(as_vector("features").alias("features"), "y").persist()
+    train = spread(rows.select(as_vector("features").alias("features"), "y")).persist()
     model = boosted_score_pipeline().fit(train)
     train.unpersist()
     _quarantine(spark, data_dir, "vector_score_short", SCORE_SHORT, width)
@@ -291,7 +292,7 @@ def boosted_rounds_error_curve(spark: SparkSession, data_dir: str, rounds: int =
     ensure_checkpoint_dir(spark)
     rows, _ = training_rows(spark, data_dir, "vector_train_short", TRAIN_SHORT)
     train, test = train_test(rows, "id", 0.7)
-    model = trees.boosted_regressor(rounds).fit(train.select(as_vector("features").alias("features"), "y"))
+    model = trees.boosted_regressor(rounds).fit(spread(train.select(as_vector("features").alias("features"), "y")))
     weights = trees.tree_weights(model)
     tree_cols = trees.compiled_trees(trees.node_table(spark, model), F.col("f"))
     # Each tree appears once; the running sums are built in one pass.
