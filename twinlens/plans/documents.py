@@ -17,6 +17,7 @@ from twinlens.operators import cleaning
 from twinlens.operators.labels import label_counts
 from twinlens.operators.naive_bayes import NaiveBayesModel, hashed_counts, idf_table, tfidf_rows
 from twinlens.operators.splitting import train_test
+from twinlens.plans import reference_sql as rsql
 from twinlens.sources import csv as csv_io
 from twinlens.sources.tables import ensure_checkpoint_dir, fresh_dir, read_table
 
@@ -169,3 +170,50 @@ def documents_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fresh_dir(spark, "documents-csv")
     csv_io.write_csv(_labelled(spark, data_dir).select("doc_id", "category", "text"), path)
     return csv_io.read_csv(spark, path, csv_io.LABELLED_DOCUMENT_SCHEMA)
+
+
+# --------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables (registered as views under their
+# names) that state what the jobs above return; tests compare the two.
+_DOC_OK = "category IS NOT NULL AND text IS NOT NULL AND category <> 'category'"
+
+CLEAN_LABELLED_DOCUMENTS_SQL = f"SELECT doc_id, category, text FROM labelled_docs WHERE {_DOC_OK}"
+
+DOCUMENT_INPUT_REJECTS_SQL = (
+    "SELECT doc_id, 'labelled' AS source, category, CASE WHEN category = 'category' THEN 'header' "
+    "WHEN category IS NULL THEN 'missing_category' WHEN text IS NULL THEN 'missing_text' "
+    "ELSE 'odd_category' END AS reason FROM labelled_docs "
+    "WHERE NOT coalesce(category IN ('0','1','2','3','4','5','6','7','8','9') AND text IS NOT NULL, false) "
+    "UNION ALL SELECT doc_id, 'unlabelled', NULL, 'missing_text' FROM unlabelled_docs WHERE text IS NULL"
+)
+
+DOCUMENT_TOKENS_SQL = (
+    f"SELECT doc_id, {rsql.tokens('text')} AS tokens FROM labelled_docs WHERE text IS NOT NULL "
+    f"UNION ALL SELECT doc_id, {rsql.tokens('text')} FROM unlabelled_docs WHERE text IS NOT NULL"
+)
+
+DOCUMENT_LABEL_INDEX_SQL = (
+    f"SELECT category, CAST(row_number() OVER (ORDER BY count(*) DESC, category) - 1 AS INTEGER) AS idx, "
+    f"count(*) AS rows FROM labelled_docs WHERE {_DOC_OK} GROUP BY category"
+)
+
+SPLIT_DOCUMENTS_TRAIN_TEST_SQL = (
+    f"SELECT doc_id, {rsql.key_hash('doc_id')} AS h, "
+    f"CASE WHEN {rsql.key_hash('doc_id')} < 0.7 THEN 'train' ELSE 'test' END AS side "
+    f"FROM labelled_docs WHERE {_DOC_OK}"
+)
+
+LABEL_LIST_CONSISTENCY_SQL = (
+    f"WITH f AS ({DOCUMENT_LABEL_INDEX_SQL}) SELECT l.position, l.label AS listed_label, f.category AS fitted_label, "
+    "f.rows AS fitted_rows, coalesce(l.label = f.category, false) AS agrees "
+    "FROM label_list l LEFT JOIN f ON f.idx = l.position"
+)
+
+NAIVE_BAYES_PRIORS_SQL = (
+    f"WITH f AS ({DOCUMENT_LABEL_INDEX_SQL}) SELECT category, idx, rows, "
+    "ln((rows + 1.0) / ((SELECT sum(rows) FROM f) + (SELECT count(*) FROM f))) AS log_prior FROM f"
+)
+
+DOCUMENTS_CSV_ROUND_TRIP_SQL = (
+    "SELECT doc_id, nullif(category, '') AS category, nullif(text, '') AS text FROM labelled_docs"
+)

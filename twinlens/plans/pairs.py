@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from twinlens.functions.text import remove_stop_words, split_on_space, tokenize
 from twinlens.operators import cleaning
+from twinlens.plans import reference_sql as rsql
 from twinlens.operators.splitting import key_sides, with_side
 from twinlens.sources import csv as csv_io
 from twinlens.sources.tables import fresh_dir, read_table
@@ -164,3 +165,78 @@ def corpus_distinct_words_estimate(spark: SparkSession, data_dir: str) -> DataFr
     estimate = words.agg(F.approx_count_distinct("word", 0.01).cast("double").alias("distinct_words"))
     total = tokens.agg(F.coalesce(F.sum(F.size("tokens")), F.lit(0)).cast("long").alias("tokens"))
     return estimate.join(total)
+
+
+# --------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables (registered as views under their
+# names) that state what the jobs above return; tests compare the two.
+_PAIR_OK = (
+    "label IN ('0', '1') AND id IS NOT NULL AND qid1 IS NOT NULL AND qid2 IS NOT NULL "
+    "AND text1 IS NOT NULL AND text2 IS NOT NULL"
+)
+_REQUEST_OK = "test_id IS NOT NULL AND text1 IS NOT NULL AND text2 IS NOT NULL AND test_id <> 'test_id'"
+
+CLEAN_LABELLED_PAIRS_SQL = f"SELECT id, qid1, qid2, text1, text2, label FROM question_pairs WHERE {_PAIR_OK}"
+
+PAIR_INPUT_REJECTS_SQL = (
+    "SELECT id, qid1, qid2, label, CASE WHEN label = 'is_duplicate' THEN 'header' "
+    "WHEN label IS NULL OR label NOT IN ('0', '1') THEN 'bad_label' ELSE 'missing_field' END AS reason "
+    f"FROM question_pairs WHERE NOT coalesce({_PAIR_OK}, false)"
+)
+
+CLEAN_REQUEST_PAIRS_SQL = f"SELECT test_id, text1, text2 FROM pair_requests WHERE {_REQUEST_OK}"
+
+REQUEST_PAIR_REJECTS_SQL = (
+    "SELECT test_id, CASE WHEN test_id = 'test_id' THEN 'header' ELSE 'missing_field' END AS reason "
+    f"FROM pair_requests WHERE NOT coalesce({_REQUEST_OK}, false)"
+)
+
+CLEAN_TOKEN_PAIRS_SQL = (
+    "SELECT pair_id, label, tokens1, tokens2 FROM token_pairs "
+    "WHERE label IN ('0', '1') AND tokens1 IS NOT NULL AND tokens2 IS NOT NULL"
+)
+
+SPLIT_PAIRS_TRAIN_TEST_SQL = (
+    f"SELECT id, {rsql.key_hash('id')} AS h, CASE WHEN {rsql.key_hash('id')} < 0.7 THEN 'train' ELSE 'test' END AS side "
+    f"FROM (SELECT DISTINCT id FROM question_pairs WHERE {_PAIR_OK})"
+)
+
+PAIR_LABEL_BALANCE_SQL = (
+    f"WITH s AS (SELECT label, CASE WHEN {rsql.key_hash('id')} < 0.7 THEN 'train' ELSE 'test' END AS side "
+    f"FROM question_pairs WHERE {_PAIR_OK}), c AS (SELECT side, label, count(*) AS rows FROM s GROUP BY 1, 2) "
+    "SELECT side, label, rows, rows / sum(rows) OVER (PARTITION BY side) AS share FROM c"
+)
+
+MAJORITY_CLASS_BASELINE_SQL = (
+    f"WITH s AS (SELECT label, {rsql.key_hash('id')} < 0.7 AS tr FROM question_pairs WHERE {_PAIR_OK}), "
+    "m AS (SELECT CASE WHEN count(*) FILTER (WHERE tr AND label = '1') > count(*) FILTER (WHERE tr AND label = '0') "
+    "THEN '1' ELSE '0' END AS majority FROM s) "
+    "SELECT majority, count(*) AS test_rows, count(*) FILTER (WHERE label = majority) AS correct, "
+    "count(*) FILTER (WHERE label = majority) / count(*) AS accuracy FROM s, m WHERE NOT tr GROUP BY majority"
+)
+
+PAIR_TOKENS_SQL = (
+    f"SELECT id, label, {rsql.tokens('text1')} AS tokens1, {rsql.tokens('text2')} AS tokens2 "
+    f"FROM question_pairs WHERE {_PAIR_OK}"
+)
+
+PAIR_TOKENS_WITHOUT_STOP_WORDS_SQL = (
+    f"SELECT id, label, {rsql.without_stop_words(rsql.tokens('text1'))} AS tokens1, "
+    f"{rsql.without_stop_words(rsql.tokens('text2'))} AS tokens2 FROM question_pairs WHERE {_PAIR_OK}"
+)
+
+TEXT_PAIRS_CSV_ROUND_TRIP_SQL = (
+    "SELECT nullif(id, '') AS id, nullif(qid1, '') AS qid1, nullif(qid2, '') AS qid2, "
+    "nullif(text1, '') AS text1, nullif(text2, '') AS text2, nullif(label, '') AS label FROM question_pairs"
+)
+
+REQUEST_PAIRS_CSV_ROUND_TRIP_SQL = (
+    "SELECT nullif(test_id, '') AS test_id, nullif(text1, '') AS text1, nullif(text2, '') AS text2 FROM pair_requests"
+)
+
+CORPUS_TOKENS_SQL = f"SELECT line_id, {rsql.space_tokens('line')} AS tokens FROM corpus_lines"
+
+CORPUS_VOCABULARY_SQL = (
+    f"WITH t AS (SELECT line_id, unnest({rsql.without_stop_words(rsql.tokens('line'))}) AS word FROM corpus_lines) "
+    "SELECT word, count(*) AS occurrences, count(DISTINCT line_id) AS lines FROM t GROUP BY word"
+)

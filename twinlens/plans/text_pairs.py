@@ -24,13 +24,15 @@ from twinlens.sources.lines import write_prediction_lines
 from twinlens.sources.models import save_model
 from twinlens.sources.tables import ensure_checkpoint_dir, fresh_dir, read_table
 
-LABEL_TARGET = (F.col("label") == "1").cast("double")
+def label_target():
+    """Target 1.0 for label '1', 0.0 for '0', whatever the majority."""
+    return (F.col("label") == "1").cast("double")
 
 
 def training_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean labelled pairs with target y = 1.0 for '1'."""
     pairs = cleaning.clean_labelled_pairs(read_table(spark, data_dir, "question_pairs"))
-    return pairs.select("id", "text1", "text2", "label", LABEL_TARGET.alias("y"))
+    return pairs.select("id", "text1", "text2", "label", label_target().alias("y"))
 
 
 def scoring_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +64,7 @@ def _decoded(col: str = "prediction"):
 def pair_tree_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """One decision tree on 3-wide per-side vectors of given token lists."""
     pairs = cleaning.clean_token_pairs(read_table(spark, data_dir, "token_pairs")).select(
-        "pair_id", "tokens1", "tokens2", LABEL_TARGET.alias("y")
+        "pair_id", "tokens1", "tokens2", label_target().alias("y")
     )
     train, test = train_test(pairs, "pair_id", 0.7)
     settings = PairFeatureSettings(width=3, max_categories=4, tokenize=False)
@@ -256,7 +258,7 @@ def document_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_text_pair_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    pairs = document_pairs(spark, data_dir).withColumn("y", LABEL_TARGET)
+    pairs = document_pairs(spark, data_dir).withColumn("y", label_target())
     train, test = train_test(pairs, "id", 0.7)
     sentences = train.select(F.explode(F.array("text1", "text2")).alias("t")).select(
         remove_stop_words(tokenize("t")).alias("tokens")

@@ -24,6 +24,7 @@ from twinlens.operators.features import (
 )
 from twinlens.operators.splits import best_gini_split
 from twinlens.operators.splitting import train_test
+from twinlens.plans import reference_sql as rsql
 from twinlens.operators.vector_lines import (
     LAYOUTS,
     SCORE_LINES,
@@ -337,3 +338,70 @@ def embedding_pair_forest_score(spark: SparkSession, data_dir: str) -> DataFrame
     train, test = _holdout(pairs)
     model = forest_score_pipeline().fit(train)
     return model.transform(test).select("id", "label", F.col("prediction").alias("score"))
+
+
+# --------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables (registered as views under their
+# names) that state what the jobs above return; tests compare the two.
+def _classified(table: str, width_table: str | None = None) -> str:
+    layout = LAYOUTS[table]
+    return rsql.classified_vector_lines(table, layout.fields, layout.header_marker, width_table)
+
+
+def _parse_sql(table: str) -> str:
+    cols = ", ".join(LAYOUTS[table].fields)
+    return f"SELECT line_id, {cols} FROM ({_classified(table)}) WHERE reason IS NULL"
+
+
+PARSE_VECTOR_TRAIN_LINES_SQL = _parse_sql("vector_train_lines")
+PARSE_VECTOR_SCORE_LINES_SQL = _parse_sql("vector_score_lines")
+PARSE_VECTOR_TRAIN_SHORT_SQL = _parse_sql("vector_train_short")
+PARSE_VECTOR_SCORE_SHORT_SQL = _parse_sql("vector_score_short")
+
+VECTOR_LINE_REJECTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, line_id, line, reason FROM ({_classified(t)}) WHERE reason IS NOT NULL"
+    for t in LAYOUTS
+)
+
+VECTOR_PAIR_FEATURES_SQL = (
+    f"SELECT line_id, id, label, list_concat(vec1, vec2) AS features FROM ({PARSE_VECTOR_TRAIN_LINES_SQL})"
+)
+
+_CELLS = (
+    f"SELECT line_id, generate_subscripts(features, 1) - 1 AS slot, unnest(features) AS value, label "
+    f"FROM ({VECTOR_PAIR_FEATURES_SQL})"
+)
+
+VECTOR_FEATURE_CATEGORIES_SQL = (
+    f"WITH c AS ({_CELLS}), d AS (SELECT DISTINCT slot, value FROM c), "
+    "k AS (SELECT slot FROM d GROUP BY slot HAVING count(*) <= 20), "
+    "z AS (SELECT slot, bool_or(value = 0.0) AS has_zero FROM d GROUP BY slot) "
+    "SELECT CAST(d.slot AS INTEGER) AS slot, d.value, CAST(CASE WHEN d.value = 0.0 THEN 0 ELSE "
+    "row_number() OVER (PARTITION BY d.slot, d.value = 0.0 ORDER BY d.value) - 1 + CASE WHEN z.has_zero THEN 1 ELSE 0 END "
+    "END AS INTEGER) AS code FROM d JOIN k USING (slot) JOIN z USING (slot)"
+)
+
+VECTOR_UNSEEN_CATEGORY_VALUES_SQL = (
+    f"WITH cat AS ({VECTOR_FEATURE_CATEGORIES_SQL}), "
+    f"s AS (SELECT line_id, test_id, generate_subscripts(list_concat(vec1, vec2), 1) - 1 AS slot, "
+    f"unnest(list_concat(vec1, vec2)) AS value FROM ({PARSE_VECTOR_SCORE_LINES_SQL})) "
+    "SELECT line_id, test_id, CAST(slot AS INTEGER) AS slot, value FROM s "
+    "WHERE slot IN (SELECT slot FROM cat) AND NOT EXISTS "
+    "(SELECT 1 FROM cat WHERE cat.slot = s.slot AND cat.value = s.value)"
+)
+
+VECTOR_BEST_STUMP_SQL = (
+    f"WITH c AS ({_CELLS} WHERE label IN ('0', '1')), "
+    "tot AS (SELECT count(*) AS n, count(*) FILTER (WHERE label = '1') AS p FROM c WHERE slot = 0), "
+    "v AS (SELECT slot, value, count(*) AS n, count(*) FILTER (WHERE label = '1') AS p FROM c GROUP BY 1, 2), "
+    "r AS (SELECT slot, value, lead(value) OVER (PARTITION BY slot ORDER BY value) AS nxt, "
+    "sum(n) OVER (PARTITION BY slot ORDER BY value) AS nl, sum(p) OVER (PARTITION BY slot ORDER BY value) AS pl FROM v), "
+    "g AS (SELECT r.slot, (r.value + r.nxt) / 2 AS threshold, r.nl, r.pl, tot.n - r.nl AS nr, tot.p - r.pl AS pr, "
+    "tot.n AS n, tot.p AS p FROM r, tot WHERE r.nxt IS NOT NULL) "
+    "SELECT CAST(slot AS INTEGER) AS slot, threshold, "
+    "(1 - power((n - p) / n, 2) - power(p / n, 2)) - (nl * (1 - power((nl - pl) / nl, 2) - power(pl / nl, 2)) "
+    "+ nr * (1 - power((nr - pr) / nr, 2) - power(pr / nr, 2))) / n AS gain, "
+    "CAST(nl AS BIGINT) AS left_rows, CAST(pl AS BIGINT) AS left_positives, "
+    "CAST(nr AS BIGINT) AS right_rows, CAST(pr AS BIGINT) AS right_positives "
+    "FROM g ORDER BY gain DESC, slot, threshold LIMIT 1"
+)
