@@ -98,3 +98,16 @@ def test_language_holdout_beats_majority(spark):
     correct = sum(r.lang == r.predicted_lang for r in rows)
     majority = max(sum(r.lang == lang for r in rows) for lang in {r.lang for r in rows})
     assert correct > majority
+
+
+def test_many_class_scoring_path_agrees(spark, fitted, monkeypatch):
+    from twinlens.operators import naive_bayes
+
+    model, _, _, _, folder = fitted
+    docs = documents.scoring_documents(spark, folder)
+    wide = {r.doc_id: r.scores for r in model.class_scores(docs).collect()}
+    monkeypatch.setattr(naive_bayes, "CLASS_COLUMNS_LIMIT", 0)
+    narrow = {r.doc_id: r.scores for r in model.class_scores(docs).collect()}
+    assert wide.keys() == narrow.keys()
+    for k in wide:
+        assert wide[k] == pytest.approx(narrow[k], rel=1e-12)

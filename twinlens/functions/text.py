@@ -61,8 +61,8 @@ def remove_stop_words(
 ) -> Column:
     """Drop tokens equal, ignoring case, to a stop word; keep order and repeats."""
     words = [w.lower() for w in (ENGLISH_STOP_WORDS if stop_words is None else stop_words)]
-    stop = F.array(*[F.lit(w) for w in words])
-    return F.filter(_col(tokens), lambda t: ~F.array_contains(stop, F.lower(t)))
+    # A long IN list becomes a hash-set lookup (INSET) in the optimised plan.
+    return F.filter(_col(tokens), lambda t: ~F.lower(t).isin(*words))
 
 
 # SQL forms of the same expressions, for pipeline stages that must be saved
@@ -87,4 +87,4 @@ def remove_stop_words_sql(column: str, stop_words: Iterable[str] | None = None)
     """SQL text of ``remove_stop_words(column)``."""
     words = [w.lower() for w in (ENGLISH_STOP_WORDS if stop_words is None else stop_words)]
     listed = ", ".join("'" + w.replace("\\", "\\\\").replace("'", "\\'") + "'" for w in words)
-    return f"filter(`{column}`, t -> NOT array_contains(array({listed}), lower(t)))"
+    return f"filter(`{column}`, t -> NOT lower(t) IN ({listed}))"

@@ -52,7 +52,9 @@ def unseen_category_values(
 ) -> DataFrame:
     """(keys..., slot, value) where a categorical slot holds a value training never saw."""
     slots = categories.select("slot").distinct()
-    exploded = scoring.select(*key_cols, F.posexplode(features).alias("slot", "value"))
+    exploded = scoring.select(*key_cols, F.posexplode_outer(features).alias("slot", "value")).where(
+        F.col("slot").isNotNull()
+    )
     categorical = exploded.join(F.broadcast(slots), "slot")
     return categorical.join(F.broadcast(categories.select("slot", "value")), ["slot", "value"], "left_anti").select(
         *key_cols, F.col("slot").cast("int").alias("slot"), "value"

@@ -73,7 +73,8 @@ def best_gini_split(rows: DataFrame, features: str, positive: Column) -> DataFra
     lower threshold.
     """
     cells = (
-        rows.select(F.posexplode(features).alias("slot", "value"), positive.cast("long").alias("y"))
+        rows.select(F.posexplode_outer(features).alias("slot", "value"), positive.cast("long").alias("y"))
+        .where(F.col("slot").isNotNull())
         .groupBy("slot", "value")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("pos"))
     )

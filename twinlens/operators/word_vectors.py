@@ -5,9 +5,12 @@ Word vectors come from Spark's ``Word2Vec`` with every word kept
 its known words' vectors divided by the number of all its tokens, unknown
 ones included; an empty text gives the zero vector.
 
-At scale the vocabulary and the two weight matrices live on the driver and
-are broadcast, so ``num_partitions`` (parallel training) and ``min_count``
-are exposed; the defaults keep the reference settings.
+Training is split over partitions in proportion to the number of
+sentences (one per ``SENTENCES_PER_PARTITION``, at most one per core), so a
+small corpus trains in one pass and a large one in parallel; each partition
+trains on its share and the partial models are averaged.  The vocabulary
+and the weight matrices live on the driver and are broadcast, so
+``min_count`` is exposed for very large vocabularies.
 """
 
 from __future__ import annotations
@@ -18,6 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SEED = 42
+SENTENCES_PER_PARTITION = 10_000
+
+
+def training_partitions(df: DataFrame) -> int:
+    sentences = df.count()
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(cores, sentences // SENTENCES_PER_PARTITION))
 
 
 def fit_word_vectors(
@@ -26,10 +36,13 @@ def fit_word_vectors(
     size: int,
     min_count: int = 0,
     window: int = 5,
-    num_partitions: int = 1,
+    num_partitions: int | None = None,
     max_iter: int = 1,
     seed: int = SEED,
 ) -> Word2VecModel:
+    sentences = df.select(tokens).where(F.col(tokens).isNotNull())
+    if num_partitions is None:
+        num_partitions = training_partitions(sentences)
     w2v = Word2Vec(
         vectorSize=size,
         minCount=min_count,
@@ -40,7 +53,7 @@ def fit_word_vectors(
         inputCol=tokens,
         outputCol=f"{tokens}_vector",
     )
-    return w2v.fit(df.select(tokens).where(F.col(tokens).isNotNull()))
+    return w2v.fit(sentences)
 
 
 def embedder(model: Word2VecModel, tokens: str, out: str) -> Word2VecModel:

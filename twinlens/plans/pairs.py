@@ -151,7 +151,13 @@ def corpus_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     the shuffle; the second aggregation is partially combined per task, so
     a word present in a third of all lines does not overload one task.
     """
-    words = preprocessed_corpus(spark, data_dir).select("line_id", F.explode("tokens").alias("word"))
+    # The outer form keeps the optimizer from re-running tokenising in a
+    # non-empty filter; the null rows of empty lines are dropped right after.
+    words = (
+        preprocessed_corpus(spark, data_dir)
+        .select("line_id", F.explode_outer("tokens").alias("word"))
+        .where(F.col("word").isNotNull())
+    )
     per_line = words.groupBy("word", "line_id").agg(F.count(F.lit(1)).alias("n"))
     return per_line.groupBy("word").agg(
         F.sum("n").cast("long").alias("occurrences"), F.count(F.lit(1)).alias("lines")
@@ -161,7 +167,7 @@ def corpus_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_distinct_words_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """HyperLogLog++ estimate (1% standard error) of distinct words; exact token total."""
     tokens = preprocessed_corpus(spark, data_dir)
-    words = tokens.select(F.explode("tokens").alias("word"))
+    words = tokens.select(F.explode_outer("tokens").alias("word")).where(F.col("word").isNotNull())
     estimate = words.agg(F.approx_count_distinct("word", 0.01).cast("double").alias("distinct_words"))
     total = tokens.agg(F.coalesce(F.sum(F.size("tokens")), F.lit(0)).cast("long").alias("tokens"))
     return estimate.join(total)

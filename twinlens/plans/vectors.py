@@ -313,7 +313,8 @@ def boosted_rounds_error_curve(spark: SparkSession, data_dir: str, rounds: int =
     per_round = (
         features.select("y", weighted.alias("w"))
         .select("y", sums.alias("cum"))
-        .select("y", F.posexplode("cum").alias("r", "score"))
+        .select("y", F.posexplode_outer("cum").alias("r", "score"))
+        .where(F.col("r").isNotNull())
     )
     return per_round.groupBy((F.col("r") + 1).cast("int").alias("round")).agg(
         F.count(F.lit(1)).alias("test_rows"),
