@@ -77,12 +77,12 @@ def best_gini_split(rows: DataFrame, features: str, positive: Column) -> DataFra
         .where(F.col("slot").isNotNull())
         .groupBy("slot", "value")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("pos"))
-    )
-    overall = rows.select(positive.cast("long").alias("y")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("y").alias("pos")
-    ).first()
-    n_all, pos_all = int(overall["n"]), int(overall["pos"] or 0)
+    ).persist()
+    # Every row has a value in slot 0, so that slot's cells count all rows.
+    overall = cells.where(F.col("slot") == 0).agg(F.sum("n").alias("n"), F.sum("pos").alias("pos")).first()
+    n_all, pos_all = int(overall["n"] or 0), int(overall["pos"] or 0)
     if n_all == 0:
+        cells.unpersist()
         return rows.sparkSession.createDataFrame(
             [],
             "slot int, threshold double, gain double, left_rows bigint, left_positives bigint,"
@@ -108,4 +108,8 @@ def best_gini_split(rows: DataFrame, features: str, positive: Column) -> DataFra
             F.struct(-F.col("gain"), F.col("slot"), F.col("threshold")),
         ).alias("b")
     )
-    return best.select("b.*").where(F.col("slot").isNotNull())
+    # The answer is one row: compute it now and release the cached cells.
+    result = best.select("b.*").where(F.col("slot").isNotNull())
+    rows_out = result.collect()
+    cells.unpersist()
+    return rows.sparkSession.createDataFrame(rows_out, result.schema)
