@@ -25,11 +25,3 @@ def fitted_labels(df: DataFrame, col: str) -> list[tuple[str, int]]:
     ordered = sorted(((r[0], r[1]) for r in rows), key=lambda t: (-t[1], t[0]))
     return ordered
 
-
-def majority_label(df: DataFrame, col: str, tie_label: str = "0") -> DataFrame:
-    """One-row DataFrame with the most frequent label (ties go to ``tie_label``)."""
-    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("rows"))
-    order = Window.orderBy(F.col("rows").desc(), (F.col(col) != tie_label).asc(), F.col(col).asc())
-    return counts.select(col, F.row_number().over(order).alias("rank")).where("rank = 1").select(
-        F.col(col).alias("majority")
-    )

@@ -134,6 +134,13 @@ def classify_documents_holdout(spark: SparkSession, data_dir: str, train_fractio
     return test.select("doc_id", "category").join(predicted, "doc_id")
 
 
+def document_class_confusion(spark: SparkSession, data_dir: str, train_fraction: float = 0.7) -> DataFrame:
+    """Count (true category, predicted category) pairs on the held-out
+    documents, to see which categories the classifier confuses."""
+    holdout = classify_documents_holdout(spark, data_dir, train_fraction)
+    return holdout.groupBy("category", "predicted").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def label_list_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted = document_label_index(spark, data_dir).select(
         F.col("idx").alias("position"), F.col("category").alias("fitted_label"), F.col("rows").alias("fitted_rows")

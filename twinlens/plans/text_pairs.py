@@ -148,10 +148,29 @@ def pair_forest_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.transform(scoring_pairs(spark, data_dir)).select("test_id", F.col("prediction").alias("score"))
 
 
-def pair_forest_score_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+def _scored_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-side clean pairs scored by the forest fitted on the training side."""
     train, test = train_test(training_pairs(spark, data_dir), "id", 0.7)
     model = _per_side_forest(spark, data_dir, trees.forest_regressor(100, features="indexed"), train)
-    scored = model.transform(test)
+    return model.transform(test)
+
+
+def pair_score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out scores cut into ten equal-width bins: rows, duplicates, mean
+    score and observed duplicate rate per bin, to check that a score of 0.8
+    means about 80%."""
+    scored = _scored_holdout(spark, data_dir)
+    bin_ = F.least(F.floor(F.col("prediction") * 10), F.lit(9)).cast("int")
+    return scored.groupBy(bin_.alias("bin")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.col("y")).cast("long").alias("duplicates"),
+        F.avg("prediction").alias("mean_score"),
+        F.avg("y").alias("duplicate_rate"),
+    )
+
+
+def pair_forest_score_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    scored = _scored_holdout(spark, data_dir)
     correct = ((F.col("prediction") > 0.5) == (F.col("y") == 1.0)).cast("long")
     return scored.agg(
         F.count(F.lit(1)).alias("test_rows"),
