@@ -113,8 +113,8 @@ def classify_documents_listed_labels(spark: SparkSession, data_dir: str) -> Data
         F.col("position").alias("class_index"), F.col("label").alias("category")
     )
     predicted = model.predict(scoring_documents(spark, data_dir)).select("doc_id", "class_index")
-    # The decode list has one row per class position, so it is small.
-    return predicted.join(F.broadcast(listed), "class_index", "left").select(
+    # Spark broadcasts the decode list on its own when it is small.
+    return predicted.join(listed, "class_index", "left").select(
         "doc_id", "class_index", "category"
     )
 
