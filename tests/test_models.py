@@ -120,3 +120,9 @@ def test_feature_vector_is_left_then_right(spark):
 def test_vector_to_array_round_trip(spark):
     df = spark.createDataFrame([([1.0, -0.5],)], "a array<double>")
     assert df.select(vector_to_array(as_vector("a")).alias("b")).first().b == [1.0, -0.5]
+
+
+def test_embedding_pairs_skip_unusable_embeddings(spark):
+    rows = vectors.embedding_pair_forest_score(spark, data_dir("odd")).collect()
+    assert rows
+    assert all(0.0 <= r.score <= 1.0 and r.label in ("0", "1") for r in rows)

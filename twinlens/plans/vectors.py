@@ -326,11 +326,23 @@ def boosted_rounds_error_curve(spark: SparkSession, data_dir: str, rounds: int =
 def embedding_pair_forest_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of consecutive shared embeddings with a synthetic label, scored by a
     300-tree regression forest on a key split."""
-    emb = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
-    left = emb.select(F.col("vec_id").alias("id"), F.col("embedding").cast("array<double>").alias("vec1"))
-    right = emb.select(
-        (F.col("vec_id") - 1).alias("id"), F.col("embedding").cast("array<double>").alias("vec2")
+    emb = read_table(spark, data_dir, "embeddings").select(
+        "vec_id", F.col("embedding").cast("array<double>").alias("embedding")
     )
+    # A pair needs two usable embeddings: present, no null or NaN element,
+    # and of the table's most common width.
+    mode = (
+        emb.where(F.col("embedding").isNotNull())
+        .groupBy(F.size("embedding").alias("w"))
+        .count()
+        .orderBy(F.col("count").desc(), F.col("w").asc())
+        .first()
+    )
+    width = -1 if mode is None else int(mode["w"])
+    usable = (F.size("embedding") == width) & ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x))
+    emb = emb.where(F.col("embedding").isNotNull() & usable)
+    left = emb.select(F.col("vec_id").alias("id"), F.col("embedding").alias("vec1"))
+    right = emb.select((F.col("vec_id") - 1).alias("id"), F.col("embedding").alias("vec2"))
     pairs = left.join(right, "id").select(
         "id",
         pair_features("vec1", "vec2").alias("features"),
