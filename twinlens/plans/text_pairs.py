@@ -283,7 +283,7 @@ def document_text_pair_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
         remove_stop_words(tokenize("t")).alias("tokens")
     )
     vectors = fit_word_vectors(sentences, "tokens", 10)
-    settings = PairFeatureSettings(width=10, max_categories=4, stop_words=True)
+    settings = PairFeatureSettings(width=10, max_categories=None, stop_words=True)
     model = fit_pair_pipeline(train, settings, trees.forest_classifier(100, features="indexed"), shared_vectors=vectors)
     return _class_accuracy(model.transform(test)).select("test_rows", "correct", "accuracy")
 
