@@ -32,6 +32,15 @@ CASES = [
     (documents.label_list_consistency, documents.LABEL_LIST_CONSISTENCY_SQL),
     (documents.naive_bayes_priors, documents.NAIVE_BAYES_PRIORS_SQL),
     (documents.documents_csv_round_trip, documents.DOCUMENTS_CSV_ROUND_TRIP_SQL),
+    (documents.hashed_term_counts, documents.HASHED_TERM_COUNTS_SQL),
+    (documents.idf_weights, documents.IDF_WEIGHTS_SQL),
+    (documents.tfidf_vectors, documents.TFIDF_VECTORS_SQL),
+    (documents.naive_bayes_likelihoods, documents.NAIVE_BAYES_LIKELIHOODS_SQL),
+    (documents.classify_documents, documents.CLASSIFY_DOCUMENTS_SQL),
+    (documents.classify_documents_listed_labels, documents.CLASSIFY_DOCUMENTS_LISTED_LABELS_SQL),
+    (documents.document_class_probabilities, documents.DOCUMENT_CLASS_PROBABILITIES_SQL),
+    (documents.classify_documents_holdout, documents.CLASSIFY_DOCUMENTS_HOLDOUT_SQL),
+    (documents.document_language_holdout, documents.DOCUMENT_LANGUAGE_HOLDOUT_SQL),
     (vectors.parse_vector_train_lines, vectors.PARSE_VECTOR_TRAIN_LINES_SQL),
     (vectors.parse_vector_score_lines, vectors.PARSE_VECTOR_SCORE_LINES_SQL),
     (vectors.parse_vector_train_short, vectors.PARSE_VECTOR_TRAIN_SHORT_SQL),

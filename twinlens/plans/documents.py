@@ -224,3 +224,105 @@ NAIVE_BAYES_PRIORS_SQL = (
 DOCUMENTS_CSV_ROUND_TRIP_SQL = (
     "SELECT doc_id, nullif(category, '') AS category, nullif(text, '') AS text FROM labelled_docs"
 )
+
+# Hashed TF-IDF naive Bayes, restated from its formulas.
+_TRAIN_DOCS = f"SELECT doc_id, category, text FROM labelled_docs WHERE {_DOC_OK}"
+_SCORE_DOCS = "SELECT doc_id, text FROM unlabelled_docs WHERE text IS NOT NULL"
+
+
+def _term_counts_cte(name: str, docs_sql: str) -> str:
+    return (
+        f"{name}_tok AS (SELECT doc_id, unnest({rsql.tokens('text')}) AS t FROM ({docs_sql})), "
+        f"{name} AS (SELECT doc_id, {rsql.term_bucket('t')} AS bucket, count(*) AS count "
+        f"FROM {name}_tok GROUP BY ALL)"
+    )
+
+
+def _naive_bayes_scores_sql(train_sql: str, score_sql: str) -> str:
+    """CTE chain ending in ``scores(doc_id, category, idx, score)``."""
+    return (
+        f"WITH train AS ({train_sql}), {_term_counts_cte('tc', 'SELECT doc_id, text FROM train')}, "
+        "m AS (SELECT count(*) AS m FROM train), "
+        "labels AS (SELECT category, count(*) AS rows, "
+        "row_number() OVER (ORDER BY count(*) DESC, category) - 1 AS idx FROM train GROUP BY category), "
+        "k AS (SELECT count(*) AS k FROM labels), "
+        "idf AS (SELECT bucket, count(*) AS doc_freq, ln((m.m + 1.0) / (count(*) + 1.0)) AS weight "
+        "FROM tc, m GROUP BY bucket, m.m), "
+        "s AS (SELECT train.category, tc.bucket, sum(tc.count * idf.weight) AS s FROM tc "
+        "JOIN train USING (doc_id) JOIN idf USING (bucket) GROUP BY ALL), "
+        "t AS (SELECT category, sum(s) AS t FROM s GROUP BY category), "
+        f"sd AS ({score_sql}), {_term_counts_cte('sc', 'SELECT doc_id, text FROM sd')}, "
+        "x AS (SELECT sc.doc_id, sc.bucket, sc.count * coalesce(idf.weight, ln(m.m + 1.0)) AS x "
+        "FROM sc LEFT JOIN idf USING (bucket), m), "
+        "contrib AS (SELECT x.doc_id, l.category, sum(x.x * ln((coalesce(s.s, 0) + 1.0) / (coalesce(t.t, 0) + 500000.0))) AS c "
+        "FROM x CROSS JOIN labels l LEFT JOIN s ON s.category = l.category AND s.bucket = x.bucket "
+        "LEFT JOIN t ON t.category = l.category GROUP BY ALL), "
+        "scores AS (SELECT sd.doc_id, l.category, l.idx, "
+        "ln((l.rows + 1.0) / (m.m + k.k)) + coalesce(contrib.c, 0) AS score "
+        "FROM sd CROSS JOIN labels l CROSS JOIN m CROSS JOIN k "
+        "LEFT JOIN contrib ON contrib.doc_id = sd.doc_id AND contrib.category = l.category) "
+    )
+
+
+def _best_class_sql(train_sql: str, score_sql: str) -> str:
+    return (
+        _naive_bayes_scores_sql(train_sql, score_sql)
+        + ", ranked AS (SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY score DESC, idx) AS r FROM scores) "
+        "SELECT doc_id, category, CAST(idx AS INTEGER) AS class_index FROM ranked WHERE r = 1"
+    )
+
+
+def _holdout_sql(base_sql: str, key: str, label: str, predicted: str) -> str:
+    train = f"SELECT doc_id, {label} AS category, text FROM ({base_sql}) WHERE {rsql.key_hash(key)} < 0.7"
+    test = f"SELECT doc_id, {label} AS truth, text FROM ({base_sql}) WHERE {rsql.key_hash(key)} >= 0.7"
+    return (
+        f"SELECT b.doc_id, t.truth AS {label}, b.category AS {predicted} FROM ({_best_class_sql(train, test)}) b "
+        f"JOIN ({test}) t USING (doc_id)"
+    )
+
+
+HASHED_TERM_COUNTS_SQL = (
+    f"WITH {_term_counts_cte('tc', _TRAIN_DOCS)} SELECT doc_id, CAST(bucket AS INTEGER) AS bucket, count FROM tc"
+)
+
+IDF_WEIGHTS_SQL = (
+    f"WITH {_term_counts_cte('tc', _TRAIN_DOCS)}, m AS (SELECT count(*) AS m FROM ({_TRAIN_DOCS})) "
+    "SELECT CAST(bucket AS INTEGER) AS bucket, count(*) AS doc_freq, ln((m.m + 1.0) / (count(*) + 1.0)) AS weight "
+    "FROM tc, m GROUP BY bucket, m.m"
+)
+
+TFIDF_VECTORS_SQL = (
+    f"WITH idf AS ({IDF_WEIGHTS_SQL}), {_term_counts_cte('tc', _TRAIN_DOCS)} "
+    "SELECT tc.doc_id, CAST(tc.bucket AS INTEGER) AS bucket, tc.count * idf.weight AS weight "
+    "FROM tc JOIN idf ON idf.bucket = tc.bucket"
+)
+
+NAIVE_BAYES_LIKELIHOODS_SQL = (
+    _naive_bayes_scores_sql(_TRAIN_DOCS, _SCORE_DOCS)
+    + "SELECT l.category, CAST(idf.bucket AS INTEGER) AS bucket, coalesce(s.s, 0) AS summed_weight, "
+    "ln((coalesce(s.s, 0) + 1.0) / (coalesce(t.t, 0) + 500000.0)) AS log_likelihood "
+    "FROM labels l CROSS JOIN idf LEFT JOIN s ON s.category = l.category AND s.bucket = idf.bucket "
+    "LEFT JOIN t ON t.category = l.category"
+)
+
+CLASSIFY_DOCUMENTS_SQL = f"SELECT doc_id, category FROM ({_best_class_sql(_TRAIN_DOCS, _SCORE_DOCS)})"
+
+CLASSIFY_DOCUMENTS_LISTED_LABELS_SQL = (
+    f"SELECT b.doc_id, b.class_index, l.label AS category FROM ({_best_class_sql(_TRAIN_DOCS, _SCORE_DOCS)}) b "
+    "LEFT JOIN label_list l ON l.position = b.class_index"
+)
+
+DOCUMENT_CLASS_PROBABILITIES_SQL = (
+    _naive_bayes_scores_sql(_TRAIN_DOCS, _SCORE_DOCS)
+    + ", shifted AS (SELECT doc_id, category, exp(score - max(score) OVER (PARTITION BY doc_id)) AS e FROM scores) "
+    "SELECT doc_id, category, e / sum(e) OVER (PARTITION BY doc_id) AS probability FROM shifted"
+)
+
+CLASSIFY_DOCUMENTS_HOLDOUT_SQL = _holdout_sql(_TRAIN_DOCS, "doc_id", "category", "predicted")
+
+DOCUMENT_LANGUAGE_HOLDOUT_SQL = _holdout_sql(
+    "SELECT doc_id, lang, text FROM documents WHERE text IS NOT NULL AND lang IS NOT NULL",
+    "doc_id",
+    "lang",
+    "predicted_lang",
+)

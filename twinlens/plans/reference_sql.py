@@ -80,3 +80,57 @@ def classified_vector_lines(table: str, fields: tuple[str, ...], marker: str, wi
         f"CASE WHEN reason IS NULL THEN list_transform(p1, lambda x: CAST(x AS DOUBLE)) END AS vec1, "
         f"CASE WHEN reason IS NULL THEN list_transform(p2, lambda x: CAST(x AS DOUBLE)) END AS vec2 FROM r"
     )
+
+
+# MurmurHash3 x86-32 constants (the published algorithm's multipliers and
+# addend) and the seed used for term hashing.
+_C1, _C2 = 3432918353, 461845907  # 0xcc9e2d51, 0x1b873593
+_ADD = 3864292196  # 0xe6546b64
+_F1, _F2 = 2246822507, 3266489909  # 0x85ebca6b, 0xc2b2ae35
+_MASK = 4294967295
+HASH_SEED = 42
+
+
+def _mul(a: str, c: int) -> str:
+    return f"((({a}) * {c}::UBIGINT) & {_MASK})"
+
+
+def _rotl(a: str, r: int) -> str:
+    return f"(((({a}) << {r}) | (({a}) >> {32 - r})) & {_MASK})"
+
+
+def _mix_k(k: str) -> str:
+    return _mul(_rotl(_mul(k, _C1), 15), _C2)
+
+
+def term_bucket(token: str, num_buckets: int = 500_000) -> str:
+    """SQL for the non-negative remainder of signed MurmurHash3 x86-32 (seed
+    42) of the token's UTF-8 bytes, by ``num_buckets``."""
+    hx = f"hex(encode({token}))"
+    n = f"(octet_length(encode({token})))"
+
+    def byte(i: str) -> str:
+        return f"('0x' || substr({hx}, 2 * ({i}) + 1, 2))::UBIGINT"
+
+    block = (
+        f"({byte('4 * b')} | ({byte('4 * b + 1')} << 8) | ({byte('4 * b + 2')} << 16) | ({byte('4 * b + 3')} << 24))"
+    )
+    blocks = f"list_transform(range({n} // 4), lambda b: {block})"
+    body = (
+        f"list_reduce({blocks}, lambda h, k: ("
+        f"({_mul(_rotl(f'xor(h, {_mix_k('k')})', 13), 5)} + {_ADD}) & {_MASK}), {HASH_SEED}::UBIGINT)"
+    )
+    tail_k = (
+        f"(CASE WHEN {n} % 4 >= 1 THEN {byte(f'{n} - {n} % 4')} ELSE 0::UBIGINT END"
+        f" | CASE WHEN {n} % 4 >= 2 THEN {byte(f'{n} - {n} % 4 + 1')} << 8 ELSE 0::UBIGINT END"
+        f" | CASE WHEN {n} % 4 >= 3 THEN {byte(f'{n} - {n} % 4 + 2')} << 16 ELSE 0::UBIGINT END)"
+    )
+    with_tail = f"xor(coalesce({body}, {HASH_SEED}::UBIGINT), CASE WHEN {n} % 4 > 0 THEN {_mix_k(tail_k)} ELSE 0::UBIGINT END)"
+    h = f"xor({with_tail}, {n}::UBIGINT)"
+    h = f"xor({h}, ({h}) >> 16)"
+    h = _mul(h, _F1)
+    h = f"xor({h}, ({h}) >> 13)"
+    h = _mul(h, _F2)
+    h = f"xor({h}, ({h}) >> 16)"
+    signed = f"(CASE WHEN ({h}) >= 2147483648 THEN ({h})::BIGINT - 4294967296 ELSE ({h})::BIGINT END)"
+    return f"((({signed}) % {num_buckets}) + {num_buckets}) % {num_buckets}"
