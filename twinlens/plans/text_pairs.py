@@ -237,8 +237,11 @@ def pair_side_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
         remove_stop_words(tokenize("text1")).alias("tokens1"),
         remove_stop_words(tokenize("text2")).alias("tokens2"),
     ).persist()
-    left = word_table(fit_word_vectors(tokens, "tokens1", 10)).select(F.lit("left").alias("side"), "*")
-    right = word_table(fit_word_vectors(tokens, "tokens2", 10)).select(F.lit("right").alias("side"), "*")
+    left_model = fit_word_vectors(tokens, "tokens1", 10)
+    right_model = fit_word_vectors(tokens, "tokens2", 10)
+    tokens.unpersist()
+    left = word_table(left_model).select(F.lit("left").alias("side"), "*")
+    right = word_table(right_model).select(F.lit("right").alias("side"), "*")
     return left.unionByName(right)
 
 

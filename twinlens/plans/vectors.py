@@ -137,7 +137,8 @@ def vector_best_stump(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------- models
 def _holdout(rows: DataFrame, key: str = "id", train_fraction: float = 0.7):
     train, test = train_test(rows.withColumn("features", as_vector("features")), key, train_fraction)
-    return spread(train.select("features", "y")).persist(), test
+    # The tree learners cache their own binned copy of the training rows.
+    return spread(train.select("features", "y")), test
 
 
 def _accuracy(scored: DataFrame, predicted_one) -> DataFrame:
