@@ -55,7 +55,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, folder, job, sql):
+def test_job_matches_its_sql_restatement(spark, folder, job, sql):
     path = data_dir(folder)
     result = job(spark, path)
     columns = result.columns

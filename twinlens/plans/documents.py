@@ -17,7 +17,7 @@ from twinlens.operators import cleaning
 from twinlens.operators.labels import label_counts
 from twinlens.operators.naive_bayes import NaiveBayesModel, hashed_counts, idf_table, tfidf_rows
 from twinlens.operators.splitting import train_test
-from twinlens.plans import reference_sql as rsql
+from twinlens.plans import sql_restatement as rsql
 from twinlens.sources import csv as csv_io
 from twinlens.sources.tables import ensure_checkpoint_dir, fresh_dir, read_table
 
@@ -179,7 +179,7 @@ def documents_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_io.read_csv(spark, path, csv_io.LABELLED_DOCUMENT_SCHEMA)
 
 
-# --------------------------------------------------------- reference SQL
+# --------------------------------------------------------- SQL restatements
 # DuckDB statements over the input tables (registered as views under their
 # names) that state what the jobs above return; tests compare the two.
 _DOC_OK = "category IS NOT NULL AND text IS NOT NULL AND category <> 'category'"

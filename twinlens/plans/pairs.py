@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from twinlens.functions.text import remove_stop_words, split_on_space, tokenize
 from twinlens.operators import cleaning
-from twinlens.plans import reference_sql as rsql
+from twinlens.plans import sql_restatement as rsql
 from twinlens.operators.splitting import key_sides, with_side
 from twinlens.sources import csv as csv_io
 from twinlens.sources.tables import fresh_dir, read_table
@@ -173,7 +173,7 @@ def corpus_distinct_words_estimate(spark: SparkSession, data_dir: str) -> DataFr
     return estimate.join(total)
 
 
-# --------------------------------------------------------- reference SQL
+# --------------------------------------------------------- SQL restatements
 # DuckDB statements over the input tables (registered as views under their
 # names) that state what the jobs above return; tests compare the two.
 _PAIR_OK = (

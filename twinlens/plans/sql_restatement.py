@@ -1,4 +1,4 @@
-"""Helpers that write DuckDB SQL fragments for the reference queries kept
+"""Helpers that write DuckDB SQL fragments for the SQL restatements kept
 beside each job.  The fragments restate the jobs' rules independently of
 Spark: tokenising, stop-word removal, key hashing and vector parsing.
 """

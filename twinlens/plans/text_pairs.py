@@ -110,7 +110,7 @@ def pair_forest_full_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_debug_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indented text form of a pair decision tree and a small boosted model,
-    one row per line, as the original jobs printed them."""
+    one row per line, in the indented form Spark prints for tree models."""
     ensure_checkpoint_dir(spark)
     train, _ = train_test(training_pairs(spark, data_dir), "id", 0.7)
     settings = PairFeatureSettings(width=3, max_categories=4)

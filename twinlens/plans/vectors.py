@@ -24,7 +24,7 @@ from twinlens.operators.features import (
 )
 from twinlens.operators.splits import best_gini_split
 from twinlens.operators.splitting import train_test
-from twinlens.plans import reference_sql as rsql
+from twinlens.plans import sql_restatement as rsql
 from twinlens.operators.vector_lines import (
     LAYOUTS,
     SCORE_LINES,
@@ -354,7 +354,7 @@ def embedding_pair_forest_score(spark: SparkSession, data_dir: str) -> DataFrame
     return model.transform(test).select("id", "label", F.col("prediction").alias("score"))
 
 
-# --------------------------------------------------------- reference SQL
+# --------------------------------------------------------- SQL restatements
 # DuckDB statements over the input tables (registered as views under their
 # names) that state what the jobs above return; tests compare the two.
 def _classified(table: str, width_table: str | None = None) -> str:
