@@ -103,3 +103,17 @@ def document_input_rejects(labelled: DataFrame, unlabelled: DataFrame) -> DataFr
         F.when(F.col("text").isNull(), "missing_text").alias("reason"),
     )
     return left.unionByName(right).where(F.col("reason").isNotNull())
+
+
+def name_columns(df: DataFrame, names: list[str]) -> DataFrame:
+    """Rename columns by position; the number of names must match."""
+    if len(names) != len(df.columns):
+        raise ValueError(f"{len(df.columns)} columns but {len(names)} names: {names}")
+    return df.toDF(*names)
+
+
+def clean_with_sql(df: DataFrame, condition: str) -> DataFrame:
+    """Keep the rows of ``df`` satisfying a SQL condition, e.g.
+    "label IN ('0', '1') AND text1 IS NOT NULL"; the DataFrame is bound as a
+    query parameter, so no view name is registered or shared."""
+    return df.sparkSession.sql(f"SELECT * FROM {{t}} WHERE {condition}", t=df)

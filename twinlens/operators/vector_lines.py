@@ -119,3 +119,10 @@ def rejected_lines(lines: DataFrame, layout: LineLayout, width: int | None = Non
         .where(F.col("status") == "rejected")
         .select("line_id", "line", "reason")
     )
+
+
+def read_vector_lines(spark, path: str, layout: LineLayout, width: int | None = None) -> DataFrame:
+    """Parse vector-pair text files directly: accepted lines with typed fields."""
+    from twinlens.sources.lines import read_lines
+
+    return accepted_lines(read_lines(spark, path), layout, width)

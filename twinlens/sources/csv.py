@@ -28,6 +28,10 @@ LABELLED_DOCUMENT_SCHEMA = T.StructType(
         T.StructField("text", T.StringType()),
     ]
 )
+# Headerless document files: (category, text) for training, (text) for scoring.
+CATEGORY_TEXT_SCHEMA = T.StructType(
+    [T.StructField("category", T.StringType()), T.StructField("text", T.StringType())]
+)
 DOCUMENT_SCHEMA = T.StructType([T.StructField("text", T.StringType())])
 
 _COMMON = {"quote": '"', "escape": '"', "header": "false"}
