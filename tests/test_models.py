@@ -48,7 +48,7 @@ def test_compiled_tree_reproduces_model_predictions(spark):
     rows, _ = vectors.training_rows(spark, data_dir("sf0.01"), "vector_train_lines", vectors.TRAIN_LINES)
     train, test = train_test(rows, "id", 0.7)
     model = trees.tree_classifier().fit(train.select(as_vector("features").alias("features"), "y"))
-    compiled = trees.compiled_trees(trees.node_table(spark, model), F.col("f"))[0]
+    compiled = trees.compiled_trees(trees.node_table(spark, model), "f")[0]
     scored = model.transform(
         test.select(as_vector("features").alias("features"), F.col("features").alias("f")).checkpoint()
     ).select("prediction", compiled.alias("walked"))
@@ -126,3 +126,18 @@ def test_embedding_pairs_skip_unusable_embeddings(spark):
     rows = vectors.embedding_pair_forest_score(spark, data_dir("odd")).collect()
     assert rows
     assert all(0.0 <= r.score <= 1.0 and r.label in ("0", "1") for r in rows)
+
+
+def test_compiled_boosted_trees_sum_to_model_predictions(spark):
+    ensure_checkpoint_dir(spark)
+    rows, _ = vectors.training_rows(spark, data_dir("sf0.01"), "vector_train_short", vectors.TRAIN_SHORT)
+    train, test = train_test(rows, "id", 0.7)
+    model = trees.boosted_regressor(20).fit(train.select(as_vector("features").alias("features"), "y"))
+    compiled = trees.compiled_trees(trees.node_table(spark, model), "f")
+    total = None
+    for w, c in zip(trees.tree_weights(model), compiled):
+        total = F.lit(w) * c if total is None else total + F.lit(w) * c
+    scored = model.transform(
+        test.select(as_vector("features").alias("features"), F.col("features").alias("f")).checkpoint()
+    ).select((F.abs(F.col("prediction") - total)).alias("d"))
+    assert scored.agg(F.max("d")).first()[0] < 1e-12

@@ -155,11 +155,18 @@ def tree_weights(model) -> list[float]:
     return [float(w) for w in model.treeWeights]
 
 
-def compile_tree(nodes: list, features: Column) -> Column:
-    """Nested CASE WHEN over ``features`` (array<double>) for one tree's node rows.
+def _double(v: float) -> str:
+    """A Spark SQL double literal that reads back as exactly ``v``."""
+    return f"{float(v)!r}D"
+
+
+def compile_tree(nodes: list, features: str) -> str:
+    """Nested CASE WHEN SQL over the array<double> column ``features`` for one
+    tree's node rows.
 
     A tree of depth d has at most 2^(d+1) - 1 nodes, so the expression size
-    is bounded by the depth, not by the data.
+    is bounded by the depth, not by the data.  Thresholds are written as
+    double literals that read back exactly.
     """
     by_id = {r["node_id"]: r for r in nodes}
     children = {}
@@ -167,23 +174,24 @@ def compile_tree(nodes: list, features: Column) -> Column:
         if r["parent_id"] is not None:
             children.setdefault(r["parent_id"], {})[bool(r["is_left"])] = r["node_id"]
 
-    def build(node_id: int) -> Column:
+    def build(node_id: int) -> str:
         r = by_id[node_id]
         if r["is_leaf"]:
-            return F.lit(float(r["prediction"]))
-        value = F.element_at(features, r["feature"] + 1)
+            return _double(r["prediction"])
+        value = f"element_at(`{features}`, {r['feature'] + 1})"
         if r["threshold"] is not None:
-            goes_left = value <= F.lit(float(r["threshold"]))
+            goes_left = f"{value} <= {_double(r['threshold'])}"
         else:
-            goes_left = value.isin([float(c) for c in r["left_categories"]])
-        return F.when(goes_left, build(children[node_id][True])).otherwise(build(children[node_id][False]))
+            goes_left = f"{value} IN ({', '.join(_double(c) for c in r['left_categories'])})"
+        left, right = build(children[node_id][True]), build(children[node_id][False])
+        return f"CASE WHEN {goes_left} THEN {left} ELSE {right} END"
 
     root = [r["node_id"] for r in nodes if r["parent_id"] is None]
     return build(root[0])
 
 
-def compiled_trees(node_rows: DataFrame, features: Column) -> list[Column]:
-    """One compiled Column per tree, in tree order.
+def compiled_trees(node_rows: DataFrame, features: str) -> list[Column]:
+    """One compiled Column per tree, in tree order, over column ``features``.
 
     The node table of a depth-limited ensemble is bounded by
     trees x (2^(depth+1) - 1) rows, so it is collected to build expressions.
@@ -195,5 +203,4 @@ def compiled_trees(node_rows: DataFrame, features: Column) -> list[Column]:
     trees: dict[int, list] = {}
     for r in rows:
         trees.setdefault(r["tree_id"], []).append(r)
-    return [compile_tree(trees[t], features) for t in sorted(trees)]
-
+    return [F.expr(compile_tree(trees[t], features)) for t in sorted(trees)]

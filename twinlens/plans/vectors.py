@@ -296,7 +296,7 @@ def boosted_rounds_error_curve(spark: SparkSession, data_dir: str, rounds: int =
     train, test = train_test(rows, "id", 0.7)
     model = trees.boosted_regressor(rounds).fit(spread(train.select(as_vector("features").alias("features"), "y")))
     weights = trees.tree_weights(model)
-    tree_cols = trees.compiled_trees(trees.node_table(spark, model), F.col("f"))
+    tree_cols = trees.compiled_trees(trees.node_table(spark, model), "f")
     # Each tree appears once; the running sums are built in one pass.
     weighted = F.array(*[F.lit(w) * t for w, t in zip(weights, tree_cols)])
     start = F.struct(F.lit(0.0).alias("s"), F.array().cast("array<double>").alias("a"))
