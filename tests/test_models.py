@@ -141,3 +141,15 @@ def test_compiled_boosted_trees_sum_to_model_predictions(spark):
         test.select(as_vector("features").alias("features"), F.col("features").alias("f")).checkpoint()
     ).select((F.abs(F.col("prediction") - total)).alias("d"))
     assert scored.agg(F.max("d")).first()[0] < 1e-12
+
+
+def test_added_reports_add_up(spark):
+    from twinlens.plans import documents
+
+    folder = data_dir("sf0.001")
+    confusion = documents.document_class_confusion(spark, folder).collect()
+    assert sum(r.rows for r in confusion) == documents.classify_documents_holdout(spark, folder).count()
+    bins = text_pairs.pair_score_calibration(spark, folder).collect()
+    holdout = text_pairs.pair_forest_score_holdout(spark, folder).first()
+    assert sum(r.rows for r in bins) == holdout.test_rows
+    assert all(0 <= r["bin"] <= 9 and 0.0 <= r.duplicate_rate <= 1.0 for r in bins)
