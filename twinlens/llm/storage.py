@@ -1,0 +1,19 @@
+"""Intermediate tables in the cluster's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from twinlens.sources.tables import fresh_dir
+
+
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write ``rows`` once as Parquet to a new shared folder and read them back.
+
+    What follows reads the files, so nothing is computed twice and a lost
+    executor costs only the tasks it was running.
+    """
+    spark = rows.sparkSession
+    path = fresh_dir(spark, purpose)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
