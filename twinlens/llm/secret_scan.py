@@ -187,6 +187,22 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     return scanned.select("doc_id", F.array_sort(F.concat("known", placed(random, "random"))).alias("spans"))
 
 
+def without_spans(text: Column, spans: Column, instead: str) -> Column:
+    """``text`` with ``instead`` in place of all ``spans``, which are sorted by start and may overlap."""
+    done = F.aggregate(
+        spans,
+        F.struct(F.lit(0).alias("at"), F.lit("").alias("text")),
+        lambda done, x: F.struct(
+            F.greatest(done["at"], x["end"]).alias("at"),
+            F.when(
+                (x["start"] >= done["at"]),
+                F.concat(done["text"], F.substring(text, done["at"] + 1, x["start"] - done["at"]), F.lit(instead)),
+            ).otherwise(done["text"]).alias("text"),
+        ),
+    )
+    return F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text)))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the secrets of every document, and digest those of known forms."""
     found = find_secrets(read_table(spark, data_dir, "documents"))

@@ -27,13 +27,24 @@ LOWER[65:91] += 32
 class Words(NamedTuple):
     """Words of the rows ``first`` to ``last`` (exclusive) of a batch.
 
-    Row ``first + i`` has the words ``bounds[i]`` to ``bounds[i + 1]``.
+    Row ``first + i`` has the words ``bounds[i]`` to ``bounds[i + 1]``.  Word j
+    is ``text[begins[j] : ends[j]]``, where ``text`` is in lower case; ``sums``
+    and ``inverse`` give the hash of any part of it.
     """
 
     first: int
     last: int
     hashes: np.ndarray
     bounds: np.ndarray
+    text: np.ndarray
+    begins: np.ndarray
+    ends: np.ndarray
+    sums: np.ndarray
+    inverse: np.ndarray
+
+    def part(self, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of parts of the text; a whole word has its own hash."""
+        return mix((self.sums[ends] - self.sums[begins]) * self.inverse[begins])
 
 
 def byte_class(*ranges: tuple[int, int]) -> np.ndarray:
@@ -61,7 +72,7 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8), bounds
 
 
-def slices(bounds: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+def slices(bounds: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
     """Runs of rows with about ``size`` bytes of text; a longer text stands alone."""
     first, rows = 0, len(bounds) - 1
     while first < rows:
@@ -71,11 +82,14 @@ def slices(bounds: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[int, i
         first = last
 
 
-def hashed_words(column: pa.Array, word_bytes: np.ndarray) -> Iterator[Words]:
-    """Hash every maximal run of ``word_bytes`` in each text, lower-casing A-Z."""
+def hashed_words(column: pa.Array, word_bytes: np.ndarray, size: int = SLICE_BYTES) -> Iterator[Words]:
+    """Hash every maximal run of ``word_bytes`` in each text, lower-casing A-Z.
+
+    About ``size`` bytes of text are taken at once.
+    """
     data, bounds = utf8(column)
     power = inverse = np.ones(1, dtype=np.uint64)
-    for first, last in slices(bounds):
+    for first, last in slices(bounds, size):
         text = LOWER[data[bounds[first] : bounds[last]]]
         rows = bounds[first : last + 1] - bounds[first]
         if len(text) >= len(power):
@@ -95,7 +109,7 @@ def hashed_words(column: pa.Array, word_bytes: np.ndarray) -> Iterator[Words]:
         sums = np.zeros(len(text) + 1, dtype=np.uint64)
         np.cumsum((text.astype(np.uint64) + np.uint64(1)) * power[: len(text)], out=sums[1:])
         hashes = mix((sums[ends] - sums[begins]) * inverse[begins])
-        yield Words(first, last, hashes, np.searchsorted(begins, rows))
+        yield Words(first, last, hashes, np.searchsorted(begins, rows), text, begins, ends, sums, inverse)
 
 
 def shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
