@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twinlens.llm.blocks import compared_in_blocks, new_pairs, spanning
 from twinlens.llm.components import connected_components
 from twinlens.llm.storage import stored
 from twinlens.sources.tables import read_table
@@ -31,8 +32,6 @@ from twinlens.sources.tables import read_table
 #: Codes, codewords for each half, and how far a vector must point along a
 #: filter, in standard deviations of a random vector's product with it.
 CODES, WORDS, FAR = 6, 512, 3.75
-#: Vectors of one filter that are compared in one block.
-BLOCK = 256
 SEED = 20240101
 
 
@@ -83,27 +82,11 @@ def _filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 )
 
 
-def _spanning(near: np.ndarray) -> np.ndarray:
-    """For each row the smallest row that it is connected to."""
-    label = np.arange(len(near))
-    while True:
-        lower = np.where(near, label, len(near)).min(axis=1, initial=len(near))
-        lower = np.minimum(lower, label)
-        lower = lower[lower]
-        if (lower == label).all():
-            return label
-        label = lower
-
-
-def _compared(group: pa.Table, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
+def _compared(group: pa.Table, least: float) -> list[np.ndarray] | None:
     """Links in one pair of blocks: node, its new links, and one node it hangs on."""
-    side = group["side"].to_numpy()
-    name = int(group["filter"][0].as_py())
+    name = int(group["block_of"][0].as_py())
     vectors = unit(group["vector"].combine_chunks().flatten().to_numpy(), name >> 32)
-    near = vectors @ vectors.T >= least
-    if side.any():
-        near &= side[:, None] != side
-    np.fill_diagonal(near, False)
+    near = new_pairs(vectors @ vectors.T >= least, group["side"].to_numpy())
     if not near.any():
         return None
     row, passes = passed(vectors)
@@ -112,41 +95,7 @@ def _compared(group: pa.Table, least: float) -> tuple[np.ndarray, np.ndarray, np
     seen = np.zeros((len(vectors), len(known)), dtype=np.float32)
     seen[row[earlier], column] = 1
     nodes, copies = group["node"].to_numpy(), group["copies"].to_numpy()
-    return nodes, (near & (seen @ seen.T == 0)) @ copies, nodes[_spanning(near)]
-
-
-def _links(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    """Compare the blocks of a partition that is sorted by filter and pair of blocks."""
-    held: list[pa.RecordBatch] = []
-
-    def compared(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        keys = np.stack([table[x].to_numpy() for x in ("filter", "low", "high")])
-        cuts = np.flatnonzero((np.diff(keys, axis=1) != 0).any(axis=0)) + 1
-        found = [
-            out
-            for a, b in zip([0, *cuts], [*cuts, len(table)], strict=True)
-            if b - a > 1 and (out := _compared(table.slice(a, b - a), least))
-        ]
-        if found:
-            columns = [pa.array(np.concatenate(x)) for x in zip(*found, strict=True)]
-            yield pa.RecordBatch.from_arrays(columns, names=["node", "links", "other"])
-
-    last = None
-    for batch in batches:
-        if not len(batch):
-            continue
-        keys = np.stack([batch.column(x).to_numpy() for x in ("filter", "low", "high")])
-        changes = np.flatnonzero((keys != keys[:, -1:]).any(axis=0))
-        cut = int(changes[-1]) + 1 if len(changes) else 0
-        if held and (cut or last != keys[:, -1].tolist()):
-            yield from compared(pa.Table.from_batches([*held, batch.slice(0, cut)]))
-            held = []
-        elif cut:
-            yield from compared(pa.Table.from_batches([batch.slice(0, cut)]))
-        held.append(batch.slice(cut))
-        last = keys[:, -1].tolist()
-    if held:
-        yield from compared(pa.Table.from_batches(held))
+    return [nodes, (near & (seen @ seen.T == 0)) @ copies, nodes[spanning(near)]]
 
 
 def link_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
@@ -181,22 +130,8 @@ def link_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
         ),
         "vector-filters",
     )
-    # A filter with many vectors is cut into blocks, and each pair of blocks is compared by itself.
-    sizes = filtered.groupBy("filter").count().where("count > 1")
-    blocks = F.ceil(F.col("count") / BLOCK).cast("int")
-    dealt = (
-        filtered.join(sizes.select("filter", blocks.alias("blocks")), "filter")
-        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            "filter", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-            (F.col("block") > F.col("other")).cast("int").alias("side"), "node", "copies", "vector",
-        )
-    )
     found = stored(
-        dealt.repartition("filter", "low", "high")
-        .sortWithinPartitions("filter", "low", "high")
-        .mapInArrow(partial(_links, least=least), "node long, links long, other long"),
+        compared_in_blocks(filtered, "filter", partial(_compared, least=least), "node long, links long, other long"),
         "vector-links",
     )
     links = found.groupBy("node").agg(F.sum("links").alias("links"))

@@ -16,8 +16,10 @@ some segments must be equal: those are the join keys.
   differ by at most one element.  An estimate of keys written and of
   documents met by chance decides between the two for each band.
 
-Documents with equal sets are one node throughout.  Every pair that shares a
-key and is not already known to be in one group is compared exactly.
+Documents with equal sets are one node throughout.  All that share a key are
+first compared with the one among them that shares the most keys, of which the
+others are often copies.  If that leaves some of a key apart, everything that
+keys connect to them is compared with each other, in blocks.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from twinlens.llm.blocks import compared_in_blocks, new_pairs, spanning
 from twinlens.llm.components import connected_components
 from twinlens.llm.storage import stored
 from twinlens.llm.text_hashing import STEP, byte_class, distinct, hashed_words, mix, running, shingles
@@ -43,6 +46,8 @@ WORD_BYTES = ~byte_class((0x09, 0x0D), (0x20, 0x20))
 BAND = 1.5
 #: Segments for each one that is kept.
 SPARE = 1.5
+#: Shingles that are compared at once, of all sets in two blocks.
+COLUMNS = 4096
 #: For the choice in each band: documents that share one element by chance,
 #: and the part of them that also shares a further one.
 MET, SHARED = 1000.0, 0.1
@@ -180,6 +185,28 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
             )
 
 
+def _compared(family: pa.Table, percent: int) -> list[np.ndarray]:
+    """Links in one pair of blocks, as few as hold its groups together."""
+    lists = family["shingles"].combine_chunks()
+    sizes = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+    rows = np.repeat(np.arange(len(sizes)), sizes)
+    _, column, counts = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    often = counts > 1
+    column, rows = (np.cumsum(often) - 1)[column[often[column]]], rows[often[column]]
+    order = np.argsort(column, kind="stable")
+    column, rows = column[order], rows[order]
+    common = np.zeros((len(sizes), len(sizes)), dtype=np.float64)
+    for first in range(0, int(often.sum()), COLUMNS):
+        a, b = np.searchsorted(column, [first, first + COLUMNS])
+        held = np.zeros((len(sizes), COLUMNS), dtype=np.float32)
+        held[rows[a:b], column[a:b] - first] = 1
+        common += held @ held.T
+    near = common * (100 + percent) >= (sizes[:, None] + sizes) * percent
+    nodes, own = family["node"].to_numpy(), spanning(new_pairs(near, family["side"].to_numpy()))
+    linked = own != np.arange(len(own))
+    return [nodes[linked], nodes[own[linked]]]
+
+
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Of the distinct ``pairs`` (a, b), those whose sets are similar enough."""
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
@@ -222,10 +249,14 @@ def group_similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> D
         indexed.select("node", F.explode("keys").alias("key"))
         .select("key", "node", F.min("node").over(by_key).alias("least"), F.max("node").over(by_key).alias("most"))
         .where("least < most")
-        .select("key", "node", "least")
+        .select("key", "node")
         .distinct(),
         "ngram-shared-keys",
     )
+    # What others are copies of shares most keys with them, so it is the one to compare them with.
+    met = shared.groupBy("key").count().join(shared, "key").groupBy("node").agg(F.sum("count").alias("met"))
+    centre = F.max(F.struct("met", "node")).over(by_key)["node"]
+    shared = stored(shared.join(met, "node").select("key", "node", centre.alias("centre")), "ngram-centres")
     looked_for = shared.select("node").distinct().join(nodes, "node")
     sets = stored(
         looked_for.join(texts, F.col("smallest").eqNullSafe(F.col("doc_id")))
@@ -235,28 +266,27 @@ def group_similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> D
         "ngram-sets",
     )
 
-    # First everything that shares a key with its least node; then only what is still apart.
-    first = shared.where("node <> least").select(F.col("node").alias("a"), F.col("least").alias("b")).distinct()
+    # First everything is compared with its keys' centres; then only what is still apart.
+    first = shared.where("node <> centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
     links = stored(similar(first, sets, percent), "ngram-links")
     grouped = connected_components(links)
     labelled = shared.join(grouped, "node", "left").select(
-        "key", "node", "least", F.coalesce("component", "node").alias("component")
+        "key", "node", "centre", F.coalesce("component", "node").alias("component")
     )
     apart = stored(
         labelled.withColumn("low", F.min("component").over(by_key))
         .withColumn("high", F.max("component").over(by_key))
         .where("low < high")
-        .select("key", "node", "least", "component"),
-        "ngram-apart",
+        .select("node", "centre").distinct(), "ngram-apart"
     )
-    other = apart.select("key", F.col("node").alias("b"), F.col("component").alias("other"))
-    rest = (
-        apart.join(other, "key")
-        .where("node > b and component <> other and b <> least")
-        .select(F.col("node").alias("a"), "b")
-        .distinct()
+    met = connected_components(apart.select(F.col("node").alias("a"), F.col("centre").alias("b")))
+    compared = compared_in_blocks(
+        met.withColumnRenamed("component", "family").join(sets, "node"),
+        "family",
+        partial(_compared, percent=percent),
+        "a long, b long",
     )
-    links = links.union(similar(rest, sets, percent))
+    links = links.unionAll(compared)
     grouped = connected_components(links)
 
     members = nodes.join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node"))
