@@ -30,7 +30,7 @@ LONGEST = 6
 PASSES, SMOOTHING = 4, 0.1
 #: Words whose likelihoods a task remembers.
 REMEMBERED = 1_000_000
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 WORD_BYTES = byte_class((97, 122), (128, 255))
 UNKNOWN = "und"
