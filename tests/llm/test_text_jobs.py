@@ -94,7 +94,8 @@ def test_near_passages_and_empty_tables(spark):
 
 def test_secrets_of_known_forms_and_random_strings(spark):
     # Invented strings in the form of credentials.
-    drawn = "".join(random.Random(4).choice("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/") for _ in range(44))
+    rng = random.Random(4)
+    drawn = "".join(rng.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/") for _ in range(44))
     texts = [
         "😀é Token: abcdef AKIA" + "A" * 16, "token=ab secret = 'x.y/z-1'", "0123456789abcdef" * 3, None, "", drawn,
         *["internationalisationalism and src/main/java/com/example/words " + "word" * 12] * 20,
