@@ -34,7 +34,7 @@ def java_split(text: Column | str, separator_regex: str) -> Column:
     single space, a comma, or two spaces).  Null input gives null.
     """
     t = _col(text)
-    trimmed = F.regexp_replace(t, f"(?:{separator_regex})+$", "")
+    trimmed = F.regexp_replace(t, rf"(?:{separator_regex})+\z", "")
     return (
         F.when(t.isNull(), F.lit(None).cast("array<string>"))
         .when((trimmed == "") & (t != ""), F.array().cast("array<string>"))
@@ -74,8 +74,8 @@ _WS_SQL = "[ \\\\t\\\\n\\\\x0B\\\\f\\\\r]"
 def tokenize_sql(column: str) -> str:
     """SQL text of ``tokenize(column)``."""
     c = f"`{column}`"
-    trimmed = f"regexp_replace({c}, '{_WS_SQL}+$', '')"
-    lowered = f"regexp_replace(lower({c}), '{_WS_SQL}+$', '')"
+    trimmed = f"regexp_replace({c}, '{_WS_SQL}+\\\\z', '')"
+    lowered = f"regexp_replace(lower({c}), '{_WS_SQL}+\\\\z', '')"
     return (
         f"CASE WHEN {c} IS NULL THEN CAST(NULL AS ARRAY<STRING>) "
         f"WHEN {trimmed} = '' AND {c} <> '' THEN CAST(array() AS ARRAY<STRING>) "

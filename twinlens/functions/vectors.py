@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from twinlens.functions.text import java_split
 
-# A decimal number: optional sign, digits with an optional fraction (or a
-# bare fraction), optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# Spellings the JVM reads as a non-finite double.
-NON_FINITE_PATTERN = r"^[+-]?(NaN|Infinity)$"
+# A decimal number: optional sign, digits with an optional fraction, optional exponent.
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
+# Usual spellings of a non-finite number.
+NON_FINITE_PATTERN = r"^[+-]?(?i:nan|inf|infinity)\z"
 VECTOR_SEPARATOR = "  "
 
 
@@ -21,7 +20,8 @@ def vector_pieces(field: Column) -> Column:
 
 
 def has_bad_number(pieces: Column) -> Column:
-    return F.exists(pieces, lambda p: ~(p.rlike(DECIMAL_PATTERN) | p.rlike(NON_FINITE_PATTERN)))
+    """True if a piece is no number; a field of nothing but separators has only empty pieces."""
+    return (F.size(pieces) == 0) | F.exists(pieces, lambda p: ~(p.rlike(DECIMAL_PATTERN) | p.rlike(NON_FINITE_PATTERN)))
 
 
 def has_non_finite(pieces: Column) -> Column:

@@ -61,12 +61,25 @@ def unseen_category_values(
     )
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a training table at least one partition per core before fitting.
+def fill_cores(df: DataFrame) -> DataFrame:
+    """Give a table at least one partition per core.
 
-    Tree learners make one pass per tree level, so a table read from a
-    single file split would otherwise train on one core.  Larger inputs
-    already have enough partitions and are left as they are (no shuffle).
+    Only for work whose result does not depend on partitions.  Larger inputs
+    already have enough of them and are left as they are (no shuffle).
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
+#: Partitions of training rows unless a caller asks for others.
+TRAINING_PARTITIONS = 16
+
+
+def spread(df: DataFrame, partitions: int = TRAINING_PARTITIONS) -> DataFrame:
+    """Place training rows by their content: by hash in ``partitions``, sorted in each.
+
+    Learners sample rows by partition and position, so only this makes a
+    fitted model independent of files, cores and earlier steps.  More rows need
+    more partitions, and another number of them gives another model.
+    """
+    return df.repartition(partitions, *df.columns).sortWithinPartitions(*df.columns)

@@ -5,12 +5,10 @@ Word vectors come from Spark's ``Word2Vec`` with every word kept
 its known words' vectors divided by the number of all its tokens, unknown
 ones included; an empty text gives the zero vector.
 
-Training is split over partitions in proportion to the number of
-sentences (one per ``SENTENCES_PER_PARTITION``, at most one per core), so a
-small corpus trains in one pass and a large one in parallel; each partition
-trains on its share and the partial models are averaged.  The vocabulary
-and the weight matrices live on the driver and are broadcast, so
-``min_count`` is exposed for very large vocabularies.
+Training rows are placed by their content in a fixed number of partitions; each
+trains on its share and the partial models are averaged.  The vocabulary and
+the weight matrices live on the driver and are broadcast, so ``min_count`` is
+exposed for very large vocabularies.
 """
 
 from __future__ import annotations
@@ -20,14 +18,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SEED = 42
-SENTENCES_PER_PARTITION = 10_000
-
+from twinlens.operators.features import spread
 
-def training_partitions(df: DataFrame) -> int:
-    sentences = df.count()
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(cores, sentences // SENTENCES_PER_PARTITION))
+SEED = 42
+#: Partial models that are trained side by side and averaged in each iteration.
+PARTIAL_MODELS = 4
 
 
 def fit_word_vectors(
@@ -36,13 +31,17 @@ def fit_word_vectors(
     size: int,
     min_count: int = 0,
     window: int = 5,
-    num_partitions: int | None = None,
+    num_partitions: int = PARTIAL_MODELS,
     max_iter: int = 1,
     seed: int = SEED,
 ) -> Word2VecModel:
-    sentences = df.select(tokens).where(F.col(tokens).isNotNull())
-    if num_partitions is None:
-        num_partitions = training_partitions(sentences)
+    """Train word vectors on ``num_partitions`` parts of the sentences.
+
+    Neither cores nor files decide how sentences are dealt.  With one part the
+    same rows always give the same vectors; with more, Spark's learner takes a
+    part's sentences in varying order, so vectors differ a little each time.
+    """
+    sentences = spread(df.select(tokens).where(F.col(tokens).isNotNull()), num_partitions)
     w2v = Word2Vec(
         vectorSize=size,
         minCount=min_count,

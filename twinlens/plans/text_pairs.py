@@ -46,8 +46,8 @@ def _class_accuracy(scored: DataFrame) -> DataFrame:
     ).select(
         "test_rows",
         "correct",
-        (F.col("correct") / F.col("test_rows")).alias("accuracy"),
-        (F.lit(1.0) - F.col("correct") / F.col("test_rows")).alias("test_error"),
+        (F.try_divide("correct", "test_rows")).alias("accuracy"),
+        (F.lit(1.0) - F.try_divide("correct", "test_rows")).alias("test_error"),
     )
 
 
@@ -176,7 +176,7 @@ def pair_forest_score_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("test_rows"),
         F.coalesce(F.sum(correct), F.lit(0)).cast("long").alias("correct"),
         F.avg((F.col("prediction") - F.col("y")) ** 2).alias("mean_squared_error"),
-    ).select("test_rows", "correct", (F.col("correct") / F.col("test_rows")).alias("accuracy"), "mean_squared_error")
+    ).select("test_rows", "correct", (F.try_divide("correct", "test_rows")).alias("accuracy"), "mean_squared_error")
 
 
 def pair_score_label_order(spark: SparkSession, data_dir: str) -> DataFrame:

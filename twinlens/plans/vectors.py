@@ -146,7 +146,7 @@ def _accuracy(scored: DataFrame, predicted_one) -> DataFrame:
     return scored.agg(
         F.count(F.lit(1)).alias("test_rows"),
         F.coalesce(F.sum(correct), F.lit(0)).cast("long").alias("correct"),
-    ).withColumn("accuracy", F.col("correct") / F.col("test_rows"))
+    ).withColumn("accuracy", F.try_divide("correct", "test_rows"))
 
 
 def vector_tree_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
