@@ -22,7 +22,8 @@ from twinlens.operators.features import spread
 
 SEED = 42
 #: Partial models that are trained side by side and averaged in each iteration.
-PARTIAL_MODELS = 4
+#: One gives repeatable vectors; a large corpus needs more.
+PARTIAL_MODELS = 1
 
 
 def fit_word_vectors(
