@@ -43,12 +43,33 @@ def multiset(rows, digits: int = 9) -> Counter:
     return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
 
 
+def _close(a, b, digits: int) -> bool:
+    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+        return len(a) == len(b) and all(_close(x, y, digits) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=10.0**-digits)
+    return _norm(a, digits) == _norm(b, digits)
+
+
+def _unmatched(rows, others: Counter, digits: int) -> list:
+    """``rows`` but for those with an equal row in ``others``, in an order that both sides share."""
+    left, found = Counter(others), []
+    for row in rows:
+        key = tuple(_norm(v, digits) for v in row)
+        if left[key]:
+            left[key] -= 1
+        else:
+            found.append(row)
+    return sorted(found, key=lambda r: ([repr(v) for v in r if not isinstance(v, float)], [v for v in r if isinstance(v, float)]))
+
+
 def assert_same_rows(spark_rows, sql_rows, digits: int = 9) -> None:
-    a, b = multiset(spark_rows, digits), multiset(sql_rows, digits)
-    if a != b:
-        only_spark = list((a - b).items())[:5]
-        only_sql = list((b - a).items())[:5]
-        raise AssertionError(
-            f"{sum(a.values())} Spark rows vs {sum(b.values())} SQL rows;"
-            f" only in Spark: {only_spark}; only in SQL: {only_sql}"
-        )
+    """Equal rows, any order.  Rounding can part two numbers that differ in their last bit
+    only, so rows that it leaves over are compared by the numbers' relative difference."""
+    only_spark = _unmatched(spark_rows, multiset(sql_rows, digits), digits)
+    only_sql = _unmatched(sql_rows, multiset(spark_rows, digits), digits)
+    same = len(only_spark) == len(only_sql) and all(_close(a, b, digits) for a, b in zip(only_spark, only_sql))
+    assert same, (
+        f"{len(spark_rows)} Spark rows vs {len(sql_rows)} SQL rows;"
+        f" only in Spark: {only_spark[:5]}; only in SQL: {only_sql[:5]}"
+    )

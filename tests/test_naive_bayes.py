@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from twinlens.operators.naive_bayes import NUM_BUCKETS, NaiveBayesModel
 from twinlens.plans import documents
-from twinlens.sources.tables import ensure_checkpoint_dir
+from twinlens.sources.tables import ensure_checkpoint_dir, fresh_dir
 
 
 @pytest.fixture(scope="module")
@@ -100,14 +100,25 @@ def test_language_holdout_beats_majority(spark):
     assert correct > majority
 
 
-def test_many_class_scoring_path_agrees(spark, fitted, monkeypatch):
+def test_scores_do_not_depend_on_how_the_model_is_joined(spark, fitted, monkeypatch):
     from twinlens.operators import naive_bayes
 
     model, _, _, _, folder = fitted
     docs = documents.scoring_documents(spark, folder)
-    wide = {r.doc_id: r.scores for r in model.class_scores(docs).collect()}
-    monkeypatch.setattr(naive_bayes, "CLASS_COLUMNS_LIMIT", 0)
-    narrow = {r.doc_id: r.scores for r in model.class_scores(docs).collect()}
-    assert wide.keys() == narrow.keys()
-    for k in wide:
-        assert wide[k] == pytest.approx(narrow[k], rel=1e-12)
+    shipped = {r.doc_id: r.scores for r in model.class_scores(docs).collect()}
+    monkeypatch.setattr(naive_bayes, "BROADCAST_NUMBERS", 0)
+    joined = {r.doc_id: r.scores for r in model.class_scores(docs).collect()}
+    assert shipped.keys() == joined.keys()
+    for k in shipped:
+        assert shipped[k] == pytest.approx(joined[k], rel=1e-12)
+
+
+def test_a_saved_model_predicts_the_same(spark, fitted):
+    model, _, _, _, folder = fitted
+    path = fresh_dir(spark, "test-naive-bayes")
+    model.save(path)
+    loaded = NaiveBayesModel.load(spark, path)
+    docs = documents.scoring_documents(spark, folder)
+    assert sorted(model.predict(docs).collect()) == sorted(loaded.predict(docs).collect())
+    with pytest.raises(Exception):
+        model.save(path)

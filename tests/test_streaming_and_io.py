@@ -15,7 +15,7 @@ from twinlens.sources import csv as csv_io
 from twinlens.sources.lines import write_prediction_lines
 from twinlens.sources.models import save_model
 from twinlens.sources.tables import fresh_dir, read_table
-from twinlens.streaming import jobs
+from twinlens.streaming import jobs, sinks
 
 
 def test_stream_documents_match_batch(spark):
@@ -57,6 +57,40 @@ def test_resumed_scoring_scores_each_line_once(spark):
     assert len({r[0] for r in b}) == len(b) == vectors.parse_vector_score_lines(spark, folder).count()
 
 
+def test_rows_of_an_interrupted_try_do_not_count(spark):
+    out = fresh_dir(spark, "interrupted")
+    rows = spark.createDataFrame([(1, "a")], "n int, s string")
+    rows.write.parquet(f"{out}/rows/batch=0/attempt=try-left-behind")
+    assert sinks.committed_batches(spark, out) == set()
+    assert sinks.read_committed(spark, out, "n int, s string").count() == 0
+    sinks.write_batch(rows, out, 0)
+    assert [tuple(r) for r in sinks.read_committed(spark, out, "n int, s string").collect()] == [(1, "a")]
+
+
+def test_lines_that_arrive_between_runs_do_not_move_ranges(spark):
+    out = fresh_dir(spark, "ranges")
+    lines = spark.range(10, 50).withColumnRenamed("id", "line_id")
+    first = jobs.line_ranges(spark, lines, out, 4)
+    more = spark.range(0, 90).withColumnRenamed("id", "line_id")
+    assert jobs.line_ranges(spark, more, out, 4) == first
+    assert [(r.start, r.end) for r in first] == [(None, 20), (20, 30), (30, 40), (40, None)]
+
+
+def test_second_calls_go_on_without_fitting_again(spark, monkeypatch):
+    folder = data_dir("sf0.001")
+    vector_root, document_root = fresh_dir(spark, "again"), fresh_dir(spark, "again")
+    scores = sorted(jobs.resume_vector_scoring(spark, folder, vector_root).collect())
+    classes = sorted(jobs.stream_document_classification(spark, folder, document_root).collect())
+
+    def fail(*_):
+        raise AssertionError("fitted again")
+
+    monkeypatch.setattr(vectors, "fit_vector_forest", fail)
+    monkeypatch.setattr(documents, "fit_document_model", fail)
+    assert scores and sorted(jobs.resume_vector_scoring(spark, folder, vector_root).collect()) == scores
+    assert classes and sorted(jobs.stream_document_classification(spark, folder, document_root).collect()) == classes
+
+
 def test_csv_round_trip_keeps_awkward_text(spark):
     # Made-up rows for the test: quotes, commas, line breaks, padding, tabs.
     rows = [

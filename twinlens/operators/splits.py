@@ -60,11 +60,6 @@ def running_counts(
     )
 
 
-def _gini(n: Column, pos: Column) -> Column:
-    p1 = pos / n
-    return F.lit(1.0) - (F.lit(1.0) - p1) * (F.lit(1.0) - p1) - p1 * p1
-
-
 def best_gini_split(rows: DataFrame, features: str, positive: Column) -> DataFrame:
     """One row: slot, threshold, gain, left/right rows and positives.
 
@@ -91,21 +86,24 @@ def best_gini_split(rows: DataFrame, features: str, positive: Column) -> DataFra
     scanned = running_counts(cells, "slot", "value", ("n", "pos")).where(F.col("next_value").isNotNull())
     nl, pl = F.col("cum_n"), F.col("cum_pos")
     nr, pr = F.lit(n_all) - nl, F.lit(pos_all) - pl
-    gini_all = 1.0 - ((n_all - pos_all) / n_all) ** 2 - (pos_all / n_all) ** 2
-    gain = F.lit(gini_all) - (nl * _gini(nl, pl) + nr * _gini(nr, pr)) / F.lit(float(n_all))
+    # With two classes the gain is 2 / n^2 times this quotient of whole numbers.
+    # Equal gains give the same quotient, so ties are seen as ties.
+    excess = pl.cast("double") * n_all - nl.cast("double") * pos_all
+    quotient = excess * excess / (nl.cast("double") * nr.cast("double"))
     candidates = scanned.select(
         F.col("slot").cast("int").alias("slot"),
         ((F.col("value") + F.col("next_value")) / 2.0).alias("threshold"),
-        gain.alias("gain"),
+        (quotient * 2.0 / (float(n_all) * n_all)).alias("gain"),
         nl.cast("long").alias("left_rows"),
         pl.cast("long").alias("left_positives"),
         nr.cast("long").alias("right_rows"),
         pr.cast("long").alias("right_positives"),
+        quotient.alias("_quotient"),
     )
     best = candidates.agg(
         F.min_by(
-            F.struct(*candidates.columns),
-            F.struct(-F.col("gain"), F.col("slot"), F.col("threshold")),
+            F.struct(*[c for c in candidates.columns if c != "_quotient"]),
+            F.struct(-F.col("_quotient"), F.col("slot"), F.col("threshold")),
         ).alias("b")
     )
     # The answer is one row: compute it now and release the cached cells.

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from twinlens.functions.keys import key_hash
 from twinlens.functions.text import tokenize
 from twinlens.operators import cleaning
-from twinlens.operators.labels import label_counts
-from twinlens.operators.naive_bayes import NaiveBayesModel, hashed_counts, idf_table, tfidf_rows
+from twinlens.operators.labels import fitted_labels, label_counts
+from twinlens.operators.naive_bayes import NaiveBayesModel, hashed_counts, idf_table, prior_table, tfidf_rows
 from twinlens.operators.splitting import train_test
 from twinlens.plans import sql_restatement as rsql
 from twinlens.sources import csv as csv_io
@@ -91,8 +91,7 @@ def fit_document_model(spark: SparkSession, train: DataFrame, label: str = "cate
 
 
 def naive_bayes_priors(spark: SparkSession, data_dir: str) -> DataFrame:
-    model = fit_document_model(spark, training_documents(spark, data_dir))
-    return model.prior_table(spark)
+    return prior_table(spark, fitted_labels(clean_labelled_documents(spark, data_dir), "category"))
 
 
 def naive_bayes_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -147,30 +147,32 @@ def preprocessed_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences and line counts of every distinct preprocessed word.
 
-    Counting first per (word, line) collapses repeats inside a line before
-    the shuffle; the second aggregation is partially combined per task, so
-    a word present in a third of all lines does not overload one task.
+    Each line gives one entry per token and one per distinct token, so a single
+    aggregation by word counts both.  Tasks combine their own entries before the
+    shuffle, so a word in a third of all lines does not overload one task.
     """
+
+    def entries(words, occurrences: int, lines: int):
+        counted = (F.lit(occurrences).alias("occurrences"), F.lit(lines).alias("lines"))
+        return F.transform(words, lambda word: F.struct(word.alias("word"), *counted))
+
+    both = F.concat(entries("tokens", 1, 0), entries(F.array_distinct("tokens"), 0, 1))
     # The outer form keeps the optimizer from re-running tokenising in a
     # non-empty filter; the null rows of empty lines are dropped right after.
-    words = (
-        preprocessed_corpus(spark, data_dir)
-        .select("line_id", F.explode_outer("tokens").alias("word"))
-        .where(F.col("word").isNotNull())
-    )
-    per_line = words.groupBy("word", "line_id").agg(F.count(F.lit(1)).alias("n"))
-    return per_line.groupBy("word").agg(
-        F.sum("n").cast("long").alias("occurrences"), F.count(F.lit(1)).alias("lines")
+    found = preprocessed_corpus(spark, data_dir).select(F.explode_outer(both).alias("e")).select("e.*")
+    return (
+        found.where(F.col("word").isNotNull())
+        .groupBy("word")
+        .agg(F.sum("occurrences").alias("occurrences"), F.sum("lines").alias("lines"))
     )
 
 
 def corpus_distinct_words_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """HyperLogLog++ estimate (1% standard error) of distinct words; exact token total."""
-    tokens = preprocessed_corpus(spark, data_dir)
-    words = tokens.select(F.explode_outer("tokens").alias("word")).where(F.col("word").isNotNull())
-    estimate = words.agg(F.approx_count_distinct("word", 0.01).cast("double").alias("distinct_words"))
-    total = tokens.agg(F.coalesce(F.sum(F.size("tokens")), F.lit(0)).cast("long").alias("tokens"))
-    return estimate.join(total)
+    words = preprocessed_corpus(spark, data_dir).select(F.explode_outer("tokens").alias("word"))
+    return words.agg(
+        F.approx_count_distinct("word", 0.01).cast("double").alias("distinct_words"), F.count("word").alias("tokens")
+    )
 
 
 # --------------------------------------------------------- SQL restatements
@@ -243,6 +245,7 @@ REQUEST_PAIRS_CSV_ROUND_TRIP_SQL = (
 CORPUS_TOKENS_SQL = f"SELECT line_id, {rsql.space_tokens('line')} AS tokens FROM corpus_lines"
 
 CORPUS_VOCABULARY_SQL = (
-    f"WITH t AS (SELECT line_id, unnest({rsql.without_stop_words(rsql.tokens('line'))}) AS word FROM corpus_lines) "
-    "SELECT word, count(*) AS occurrences, count(DISTINCT line_id) AS lines FROM t GROUP BY word"
+    "WITH n AS (SELECT row_number() OVER () AS r, line FROM corpus_lines), "
+    f"t AS (SELECT r, unnest({rsql.without_stop_words(rsql.tokens('line'))}) AS word FROM n) "
+    "SELECT word, count(*) AS occurrences, count(DISTINCT r) AS lines FROM t GROUP BY word"
 )

@@ -417,5 +417,5 @@ VECTOR_BEST_STUMP_SQL = (
     "+ nr * (1 - power((nr - pr) / nr, 2) - power(pr / nr, 2))) / n AS gain, "
     "CAST(nl AS BIGINT) AS left_rows, CAST(pl AS BIGINT) AS left_positives, "
     "CAST(nr AS BIGINT) AS right_rows, CAST(pr AS BIGINT) AS right_positives "
-    "FROM g ORDER BY gain DESC, slot, threshold LIMIT 1"
+    "FROM g ORDER BY (pl * n - p * nl) * (pl * n - p * nl) / (nl * nr) DESC, slot, threshold LIMIT 1"
 )
