@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from twinlens.operators import trees
 from twinlens.operators.features import as_vector
-from twinlens.operators.splitting import train_test
 from twinlens.plans import text_pairs, vectors
-from twinlens.sources.tables import ensure_checkpoint_dir
+from twinlens.sources.tables import ensure_checkpoint_dir, read_table
 
 
 def _check_counts_add_up(rows):
@@ -43,19 +42,6 @@ def test_vector_tree_node_table_laws(spark):
         assert depth <= 5
 
 
-def test_compiled_tree_reproduces_model_predictions(spark):
-    ensure_checkpoint_dir(spark)
-    rows, _ = vectors.training_rows(spark, data_dir("sf0.01"), "vector_train_lines", vectors.TRAIN_LINES)
-    train, test = train_test(rows, "id", 0.7)
-    model = trees.tree_classifier().fit(train.select(as_vector("features").alias("features"), "y"))
-    compiled = trees.compiled_trees(trees.node_table(spark, model), "f")[0]
-    scored = model.transform(
-        test.select(as_vector("features").alias("features"), F.col("features").alias("f")).checkpoint()
-    ).select("prediction", compiled.alias("walked"))
-    assert scored.where(F.col("prediction") != F.col("walked")).count() == 0
-    assert scored.count() > 0
-
-
 def test_forest_node_table_adds_up(spark):
     ensure_checkpoint_dir(spark)
     rows, _ = vectors.training_rows(spark, data_dir("sf0.01"), "vector_train_lines", vectors.TRAIN_LINES)
@@ -122,25 +108,28 @@ def test_vector_to_array_round_trip(spark):
     assert df.select(vector_to_array(as_vector("a")).alias("b")).first().b == [1.0, -0.5]
 
 
-def test_embedding_pairs_skip_unusable_embeddings(spark):
-    rows = vectors.embedding_pair_forest_score(spark, data_dir("odd")).collect()
+def test_embeddings_are_scored_or_listed(spark):
+    folder = data_dir("odd")
+    rejects = vectors.embedding_pair_rejects(spark, folder).collect()
+    table = read_table(spark, folder, "embeddings")
+    usable = vectors.checked_embeddings(spark, folder).where("reason IS NULL").count()
+    assert rejects and usable + len(rejects) == table.count()
+    assert {r.reason for r in rejects} <= {"missing", "width", "bad_number"}
+    rows = vectors.embedding_pair_forest_score(spark, folder).collect()
     assert rows
     assert all(0.0 <= r.score <= 1.0 and r.label in ("0", "1") for r in rows)
 
 
-def test_compiled_boosted_trees_sum_to_model_predictions(spark):
+def test_rounds_add_up_to_the_model_and_never_fit_worse(spark):
     ensure_checkpoint_dir(spark)
     rows, _ = vectors.training_rows(spark, data_dir("sf0.01"), "vector_train_short", vectors.TRAIN_SHORT)
-    train, test = train_test(rows, "id", 0.7)
-    model = trees.boosted_regressor(20).fit(train.select(as_vector("features").alias("features"), "y"))
-    compiled = trees.compiled_trees(trees.node_table(spark, model), "f")
-    total = None
-    for w, c in zip(trees.tree_weights(model), compiled):
-        total = F.lit(w) * c if total is None else total + F.lit(w) * c
-    scored = model.transform(
-        test.select(as_vector("features").alias("features"), F.col("features").alias("f")).checkpoint()
-    ).select((F.abs(F.col("prediction") - total)).alias("d"))
-    assert scored.agg(F.max("d")).first()[0] < 1e-12
+    train, test = vectors._holdout(rows)
+    model = trees.boosted_regressor(20).fit(train)
+    for r in trees.scores_by_round(model, model.transform(test)).collect():
+        assert len(r.scores) == 20
+        assert r.scores[-1] == pytest.approx(r.prediction, abs=1e-12)
+    errors = {r["round"]: r.mean_squared_error for r in vectors.errors_by_round(model, train).collect()}
+    assert all(errors[n + 1] <= errors[n] + 1e-12 for n in range(1, 20))
 
 
 def test_added_reports_add_up(spark):

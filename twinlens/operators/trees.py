@@ -1,11 +1,9 @@
-"""Tree ensembles: training presets, node tables and compiled tree expressions.
+"""Tree ensembles: training presets, node tables and scores after each boosting round.
 
 Training uses Spark's distributed tree learners (histogram split search,
 one pass over the data per tree level).  A fitted model is described as a
 node table by saving it to the shared folder and reading the node records
-back with Spark; that table can be turned back into a nested ``CASE WHEN``
-Column, which reproduces the model's predictions without Python and lets
-jobs evaluate partial ensembles (the first r boosting rounds, for example).
+back with Spark.
 """
 
 from __future__ import annotations
@@ -16,7 +14,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinlens.sources.tables import fresh_dir
@@ -150,57 +148,15 @@ def node_table(spark: SparkSession, model) -> DataFrame:
     )
 
 
-def tree_weights(model) -> list[float]:
-    """Per-tree weights of an ensemble (1.0 each for a forest)."""
-    return [float(w) for w in model.treeWeights]
-
-
-def _double(v: float) -> str:
-    """A Spark SQL double literal that reads back as exactly ``v``."""
-    return f"{float(v)!r}D"
-
-
-def compile_tree(nodes: list, features: str) -> str:
-    """Nested CASE WHEN SQL over the array<double> column ``features`` for one
-    tree's node rows.
-
-    A tree of depth d has at most 2^(d+1) - 1 nodes, so the expression size
-    is bounded by the depth, not by the data.  Thresholds are written as
-    double literals that read back exactly.
-    """
-    by_id = {r["node_id"]: r for r in nodes}
-    children = {}
-    for r in nodes:
-        if r["parent_id"] is not None:
-            children.setdefault(r["parent_id"], {})[bool(r["is_left"])] = r["node_id"]
-
-    def build(node_id: int) -> str:
-        r = by_id[node_id]
-        if r["is_leaf"]:
-            return _double(r["prediction"])
-        value = f"element_at(`{features}`, {r['feature'] + 1})"
-        if r["threshold"] is not None:
-            goes_left = f"{value} <= {_double(r['threshold'])}"
-        else:
-            goes_left = f"{value} IN ({', '.join(_double(c) for c in r['left_categories'])})"
-        left, right = build(children[node_id][True]), build(children[node_id][False])
-        return f"CASE WHEN {goes_left} THEN {left} ELSE {right} END"
-
-    root = [r["node_id"] for r in nodes if r["parent_id"] is None]
-    return build(root[0])
-
-
-def compiled_trees(node_rows: DataFrame, features: str) -> list[Column]:
-    """One compiled Column per tree, in tree order, over column ``features``.
-
-    The node table of a depth-limited ensemble is bounded by
-    trees x (2^(depth+1) - 1) rows, so it is collected to build expressions.
-    """
-    rows = node_rows.select(
-        "tree_id", "node_id", "parent_id", "is_left", "is_leaf", "feature", "threshold",
-        "left_categories", "prediction",
-    ).collect()
-    trees: dict[int, list] = {}
-    for r in rows:
-        trees.setdefault(r["tree_id"], []).append(r)
-    return [F.expr(compile_tree(trees[t], features)) for t in sorted(trees)]
+def scores_by_round(model, rows: DataFrame, out: str = "scores") -> DataFrame:
+    """Add ``out``: the boosted model's score after its first tree, after two, and so on."""
+    columns, weighted = rows.columns, []
+    for i, (tree, weight) in enumerate(zip(model.trees, model.treeWeights)):
+        rows = tree.setPredictionCol(f"_tree{i}").transform(rows)
+        weighted.append(F.col(f"_tree{i}") * float(weight))
+    sums = F.aggregate(
+        F.array(*weighted),
+        F.array().cast("array<double>"),
+        lambda done, x: F.array_append(done, x + F.coalesce(F.try_element_at(done, F.lit(-1)), F.lit(0.0))),
+    )
+    return rows.select(*columns, sums.alias(out))

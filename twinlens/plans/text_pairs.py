@@ -20,7 +20,7 @@ from twinlens.operators.splitting import train_test
 from twinlens.operators.text_pair_models import PairFeatureSettings, fit_pair_pipeline, learner_of
 from twinlens.operators.word_vectors import embedder, fit_word_vectors, word_table
 from twinlens.plans.pairs import preprocessed_corpus
-from twinlens.sources.lines import write_prediction_lines
+from twinlens.sources.lines import store_predictions
 from twinlens.sources.models import save_model
 from twinlens.sources.tables import ensure_checkpoint_dir, fresh_dir, read_table
 
@@ -108,16 +108,18 @@ def pair_forest_full_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def tree_debug_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The indented text form of a pair decision tree and a small boosted model,
-    one row per line, in the indented form Spark prints for tree models."""
+def tree_debug_text(spark: SparkSession, data_dir: str, rounds: int = 100) -> DataFrame:
+    """Every kind of tree model fitted on pairs, in the indented text that Spark
+    prints for it: one row per line."""
     ensure_checkpoint_dir(spark)
     train, _ = train_test(training_pairs(spark, data_dir), "id", 0.7)
     settings = PairFeatureSettings(width=3, max_categories=4)
     rows = []
     for name, learner in (
         ("decision_tree", trees.tree_classifier(features="indexed")),
-        ("boosted_trees", trees.boosted_classifier(10, features="indexed")),
+        ("boosted_trees", trees.boosted_classifier(rounds, features="indexed")),
+        ("forest_classifier", trees.forest_classifier(100, features="indexed", subsample=0.5)),
+        ("forest_regressor", trees.forest_regressor(100, features="indexed")),
     ):
         fitted = learner_of(fit_pair_pipeline(train, settings, learner))
         # The text has a bounded number of lines per tree (depth 5).
@@ -245,17 +247,22 @@ def pair_side_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return left.unionByName(right)
 
 
-def pair_corpus_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def pair_corpus_score(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Shared corpus vectors, a 100-tree regression forest on 50% samples, and
-    '[test_id,score]' lines for every scoring pair."""
+    '[test_id,score]' lines for every scoring pair.
+
+    ``root`` receives the word vectors (word-vectors), the fitted pipeline (model),
+    scored rows (scores) and text lines (lines); none may exist yet.
+    """
+    root = root or fresh_dir(spark, "pair-corpus-score")
     vectors = fit_corpus_vectors(spark, data_dir)
-    save_model(vectors, fresh_dir(spark, "corpus-word-vectors"))
+    save_model(vectors, f"{root}/word-vectors")
     settings = PairFeatureSettings(width=200, max_categories=20, stop_words=True)
     learner = trees.forest_regressor(100, features="indexed", subsample=0.5)
     model = fit_pair_pipeline(training_pairs(spark, data_dir), settings, learner, shared_vectors=vectors)
+    save_model(model, f"{root}/model")
     scored = model.transform(scoring_pairs(spark, data_dir)).select("test_id", F.col("prediction").alias("score"))
-    write_prediction_lines(scored, "test_id", "score", fresh_dir(spark, "pair-corpus-predictions"))
-    return scored
+    return store_predictions(scored, "test_id", "score", root)
 
 
 # ------------------------------------------------------- shared documents

@@ -36,7 +36,7 @@ from twinlens.operators.vector_lines import (
     classify_lines,
     most_common_width,
 )
-from twinlens.sources.lines import prediction_line, write_prediction_lines
+from twinlens.sources.lines import prediction_line, store_predictions, write_prediction_lines
 from twinlens.sources.models import save_model
 from twinlens.sources.tables import ensure_checkpoint_dir, fresh_dir, read_table
 
@@ -119,13 +119,13 @@ def vector_unseen_category_values(spark: SparkSession, data_dir: str) -> DataFra
     return unseen_category_values(scoring, categories, ("line_id", "test_id"))
 
 
-def prediction_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Format '[test_id,p]' lines for accepted scoring lines, p a stand-in score
-    from the key hash, and write them as text files into a new folder."""
+    from the key hash, and write them as text files into ``out``, which must be new."""
     scored = parse_vector_score_lines(spark, data_dir).select(
         "line_id", "test_id", key_hash("test_id").alias("p")
     )
-    write_prediction_lines(scored, "test_id", "p", fresh_dir(spark, "prediction-lines"))
+    write_prediction_lines(scored, "test_id", "p", out or fresh_dir(spark, "prediction-lines"))
     return scored.select("line_id", prediction_line("test_id", "p").alias("line"))
 
 
@@ -141,11 +141,12 @@ def _holdout(rows: DataFrame, key: str = "id", train_fraction: float = 0.7):
     return spread(train.select("features", "y")), test
 
 
-def _accuracy(scored: DataFrame, predicted_one) -> DataFrame:
+def _accuracy(scored: DataFrame, predicted_one, *more) -> DataFrame:
     correct = (predicted_one == (F.col("y") == 1.0)).cast("long")
     return scored.agg(
         F.count(F.lit(1)).alias("test_rows"),
         F.coalesce(F.sum(correct), F.lit(0)).cast("long").alias("correct"),
+        *more,
     ).withColumn("accuracy", F.try_divide("correct", "test_rows"))
 
 
@@ -182,11 +183,11 @@ def vector_forest_classifier_holdout(spark: SparkSession, data_dir: str) -> Data
     return _accuracy(model.transform(test), F.col("prediction") == 1.0)
 
 
-def vector_boosted_classifier_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+def vector_boosted_classifier_holdout(spark: SparkSession, data_dir: str, rounds: int = BOOSTING_ROUNDS) -> DataFrame:
     ensure_checkpoint_dir(spark)
     rows, _ = training_rows(spark, data_dir, "vector_train_short", TRAIN_SHORT)
     train, test = _holdout(rows)
-    model = trees.boosted_classifier(BOOSTING_ROUNDS).fit(train)
+    model = trees.boosted_classifier(rounds).fit(train)
     return _accuracy(model.transform(test), F.col("prediction") == 1.0)
 
 
@@ -222,52 +223,54 @@ def scoring_rows(spark: SparkSession, data_dir: str, table: str, layout: LineLay
     )
 
 
-def _quarantine(spark: SparkSession, data_dir: str, table: str, layout: LineLayout, width: int) -> None:
+def _quarantine(spark: SparkSession, data_dir: str, table: str, layout: LineLayout, width: int, out: str) -> None:
     rejects = classify_lines(_lines(spark, data_dir, table), layout, width).where(
         F.col("status") == "rejected"
     )
-    rejects.select("line_id", "line", "reason").write.mode("errorifexists").parquet(
-        fresh_dir(spark, f"{table}-rejects")
-    )
+    rejects.select("line_id", "line", "reason").write.mode("errorifexists").parquet(out)
 
 
-def vector_forest_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def vector_forest_score(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Train the 300-tree regression forest and score every accepted scoring line.
 
-    Saves the fitted pipeline, quarantines rejected scoring lines and writes
-    '[id,score]' text lines, each into a new shared folder.
+    ``root`` receives the fitted pipeline (model), rejected scoring lines (rejects),
+    scored rows (scores) and '[id,score]' text lines (lines); none may exist yet.
     """
+    root = root or fresh_dir(spark, "vector-forest")
     model, width = fit_vector_forest(spark, data_dir)
-    save_model(model, fresh_dir(spark, "vector-forest"))
-    _quarantine(spark, data_dir, "vector_score_lines", SCORE_LINES, width)
+    save_model(model, f"{root}/model")
+    _quarantine(spark, data_dir, "vector_score_lines", SCORE_LINES, width, f"{root}/rejects")
     scored = model.transform(scoring_rows(spark, data_dir, "vector_score_lines", SCORE_LINES, width)).select(
         "id", F.col("prediction").alias("score")
     )
-    write_prediction_lines(scored, "id", "score", fresh_dir(spark, "vector-forest-predictions"))
-    return scored
+    return store_predictions(scored, "id", "score", root)
 
 
-def vector_boosted_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def vector_boosted_score(
+    spark: SparkSession, data_dir: str, root: str | None = None, rounds: int = BOOSTING_ROUNDS
+) -> DataFrame:
+    """As :func:`vector_forest_score`, with boosted trees on the short vectors."""
     ensure_checkpoint_dir(spark)
+    root = root or fresh_dir(spark, "vector-boosted")
     rows, width = training_rows(spark, data_dir, "vector_train_short", TRAIN_SHORT)
     train = spread(rows.select(as_vector("features").alias("features"), "y")).persist()
-    model = boosted_score_pipeline().fit(train)
+    model = boosted_score_pipeline(rounds).fit(train)
     train.unpersist()
-    _quarantine(spark, data_dir, "vector_score_short", SCORE_SHORT, width)
+    save_model(model, f"{root}/model")
+    _quarantine(spark, data_dir, "vector_score_short", SCORE_SHORT, width, f"{root}/rejects")
     scored = model.transform(scoring_rows(spark, data_dir, "vector_score_short", SCORE_SHORT, width)).select(
         "id", F.col("prediction").alias("score")
     )
-    write_prediction_lines(scored, "id", "score", fresh_dir(spark, "vector-boosted-predictions"))
-    return scored
+    return store_predictions(scored, "id", "score", root)
 
 
 def vector_forest_score_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, _ = training_rows(spark, data_dir, "vector_train_lines", TRAIN_LINES)
     train, test = _holdout(rows)
     model = forest_score_pipeline().fit(train)
-    scored = model.transform(test)
-    return _accuracy(scored, F.col("prediction") > 0.5).join(
-        scored.agg(F.avg((F.col("prediction") - F.col("y")) ** 2).alias("mean_squared_error"))
+    squared_error = F.avg((F.col("prediction") - F.col("y")) ** 2).alias("mean_squared_error")
+    return _accuracy(model.transform(test), F.col("prediction") > 0.5, squared_error).select(
+        "test_rows", "correct", "accuracy", "mean_squared_error"
     )
 
 
@@ -285,38 +288,11 @@ def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def boosted_rounds_error_curve(spark: SparkSession, data_dir: str, rounds: int = BOOSTING_ROUNDS) -> DataFrame:
-    """Holdout error and squared error of the boosted regressor after each round.
-
-    The fitted trees are compiled into Column expressions, so one pass over
-    the test rows yields the partial sums F_r for every r.
-    """
-    ensure_checkpoint_dir(spark)
-    rows, _ = training_rows(spark, data_dir, "vector_train_short", TRAIN_SHORT)
-    train, test = train_test(rows, "id", 0.7)
-    model = trees.boosted_regressor(rounds).fit(spread(train.select(as_vector("features").alias("features"), "y")))
-    weights = trees.tree_weights(model)
-    tree_cols = trees.compiled_trees(trees.node_table(spark, model), "f")
-    # Each tree appears once; the running sums are built in one pass.
-    weighted = F.array(*[F.lit(w) * t for w, t in zip(weights, tree_cols)])
-    start = F.struct(F.lit(0.0).alias("s"), F.array().cast("array<double>").alias("a"))
-    sums = F.aggregate(
-        F.col("w"),
-        start,
-        lambda acc, x: F.struct(
-            (acc["s"] + x).alias("s"), F.array_append(acc["a"], acc["s"] + x).alias("a")
-        ),
-        lambda acc: acc["a"],
-    )
-    # Checkpointed so that the tree expressions read a stored array instead
-    # of having the line-parsing expression inlined into every tree node.
-    features = test.select(F.col("features").alias("f"), "y").checkpoint()
-    per_round = (
-        features.select("y", weighted.alias("w"))
-        .select("y", sums.alias("cum"))
-        .select("y", F.posexplode_outer("cum").alias("r", "score"))
-        .where(F.col("r").isNotNull())
-    )
+def errors_by_round(model, rows: DataFrame) -> DataFrame:
+    """Error rate and squared error of a boosted regressor on ``rows`` after each round."""
+    # Checkpointed so that the trees read stored vectors instead of parsing lines again.
+    scored = trees.scores_by_round(model, rows.select("features", "y").checkpoint())
+    per_round = scored.select("y", F.posexplode("scores").alias("r", "score"))
     return per_round.groupBy((F.col("r") + 1).cast("int").alias("round")).agg(
         F.count(F.lit(1)).alias("test_rows"),
         F.avg(((F.col("score") > 0.5) != (F.col("y") == 1.0)).cast("double")).alias("test_error"),
@@ -324,24 +300,55 @@ def boosted_rounds_error_curve(spark: SparkSession, data_dir: str, rounds: int =
     )
 
 
-def embedding_pair_forest_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of consecutive shared embeddings with a synthetic label, scored by a
-    300-tree regression forest on a key split."""
+def boosted_rounds_error_curve(spark: SparkSession, data_dir: str, rounds: int = BOOSTING_ROUNDS) -> DataFrame:
+    """Holdout error and squared error of the boosted regressor after each round."""
+    ensure_checkpoint_dir(spark)
+    rows, _ = training_rows(spark, data_dir, "vector_train_short", TRAIN_SHORT)
+    train, test = _holdout(rows)
+    return errors_by_round(trees.boosted_regressor(rounds).fit(train), test)
+
+
+def vector_forest_slot_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each element of the joined vector adds to the splits of the vector forest.
+
+    One row per slot; the importances sum to 1, or are all 0 if no tree splits.
+    """
+    model, _ = fit_vector_forest(spark, data_dir)
+    shares = model.stages[-1].featureImportances.toArray()
+    return spark.createDataFrame([(i, float(share)) for i, share in enumerate(shares)], "slot int, importance double")
+
+
+def checked_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(vec_id, embedding, reason): why an embedding can't stand in a pair, null if it can.
+
+    A model needs vectors of one width, the table's most common, without null or
+    NaN elements.
+    """
     emb = read_table(spark, data_dir, "embeddings").select(
         "vec_id", F.col("embedding").cast("array<double>").alias("embedding")
     )
-    # A pair needs two usable embeddings: present, no null or NaN element,
-    # and of the table's most common width.
-    mode = (
-        emb.where(F.col("embedding").isNotNull())
-        .groupBy(F.size("embedding").alias("w"))
-        .count()
-        .orderBy(F.col("count").desc(), F.col("w").asc())
-        .first()
+    widths = emb.where(F.col("embedding").isNotNull()).groupBy(F.size("embedding").alias("w")).count()
+    common = widths.orderBy(F.col("count").desc(), "w").first()
+    reason = (
+        F.when(F.col("embedding").isNull(), "missing")
+        .when(F.size("embedding") != (common["w"] if common else 0), "width")
+        .when(F.exists("embedding", lambda x: x.isNull() | F.isnan(x)), "bad_number")
     )
-    width = -1 if mode is None else int(mode["w"])
-    usable = (F.size("embedding") == width) & ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x))
-    emb = emb.where(F.col("embedding").isNotNull() & usable)
+    return emb.withColumn("reason", reason)
+
+
+def embedding_pair_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings that ``embedding_pair_forest_score`` can't pair, each with the reason."""
+    return checked_embeddings(spark, data_dir).where(F.col("reason").isNotNull()).select("vec_id", "reason")
+
+
+def embedding_pair_forest_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of consecutive shared embeddings with a synthetic label, scored by a
+    300-tree regression forest on a key split.
+
+    Pairs need two usable embeddings; ``embedding_pair_rejects`` lists the others.
+    """
+    emb = checked_embeddings(spark, data_dir).where(F.col("reason").isNull())
     left = emb.select(F.col("vec_id").alias("id"), F.col("embedding").alias("vec1"))
     right = emb.select((F.col("vec_id") - 1).alias("id"), F.col("embedding").alias("vec2"))
     pairs = left.join(right, "id").select(
