@@ -141,3 +141,23 @@ def test_shards_are_even_and_keep_links_together(spark):
     own = links.toPandas().merge(shards, on="row").groupby("hub")["shard"].nunique()
     assert (own.drop(-1) > 1).sum() <= 7 and own[-1] <= 5
     assert balanced_shards(rows.limit(0), links.limit(0), 7).count() == 0
+
+
+def test_shards_cut_only_groups_that_fit_nowhere(spark):
+    rows = spark.range(6000).selectExpr("monotonically_increasing_id() as row", "id")
+    hub = "case when id < 2000 then -1 when id < 5000 then id div 20 when id < 5900 then id div 3 end"
+    links = rows.selectExpr("row", f"{hub} as hub").where("hub is not null")
+    own = links.toPandas().merge(balanced_shards(rows, links, 16).toPandas(), on="row").groupby("hub")["shard"].nunique()
+    assert own[-1] == 6 and (own.drop(-1) == 1).all()
+
+
+def test_shards_keep_chains_of_links_together(spark):
+    rows = spark.range(1200).selectExpr("monotonically_increasing_id() as row", "id")
+    chains = rows.where("id < 600").selectExpr("row", "explode(array(id, if(id % 6 = 5, id, id + 1))) as hub").distinct()
+    ring = rows.where("id >= 600 and id < 1000").selectExpr("row", "explode(array(id div 10, 60 + (id div 10 + 1) % 40)) as hub")
+    ring = ring.selectExpr("row", "hub + 10000 as hub")
+    shards = balanced_shards(rows, chains.unionAll(ring), 6).toPandas()
+    assert len(shards) == 1200 and (shards.groupby("shard")["slot"].count() == 200).all()
+    own = rows.toPandas().merge(shards, on="row").set_index("id")["shard"]
+    assert all(own[x : x + 5].nunique() == 1 for x in range(0, 600, 6))
+    assert sum(own[x : x + 9].nunique() > 1 for x in range(600, 1000, 10)) <= 10

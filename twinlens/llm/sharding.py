@@ -1,19 +1,25 @@
 """Even shards that keep linked documents together.
 
-Label propagation with quotas: every linked document starts in some shard.
-In each pass it asks for the shard in which most of its neighbours are, and
-a shard takes as many of those who ask as it has room for, so that no pass
-overfills any.  What is left over at the end, and all documents without links,
-fill the shards up to the row.  Links are given through hubs, such as a common
-text: all documents of a hub are neighbours, and a pass handles a hub by the
-number of its documents in each shard, however many they are.
+Links are given through hubs, such as a common text: all documents of a hub are
+neighbours, and documents that hubs join, directly or through others, make a
+group.  Groups are dealt to the shards whole, largest first, by nothing but
+their sizes.  Only a group that is larger than the room in every shard is cut,
+and each cut fills a shard, so there are fewer cuts than shards.  Documents
+without links fill the shards up to the row.
+
+Where many hubs join more documents than a shard holds, label propagation
+first finds neighbourhoods in them: in each pass a document takes the label that
+most of its neighbours have, and no label is given to more than fit in a shard.
 """
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from twinlens.llm.components import connected_components
 from twinlens.llm.storage import stored
 from twinlens.sources.tables import read_table
 
@@ -40,51 +46,123 @@ def numbered(rows: DataFrame, number: str, *groups: str) -> DataFrame:
     )
 
 
-def _of_shard(values: list[int]) -> Column:
-    return F.element_at(F.array(*[F.lit(x).cast("long") for x in values]), F.col("shard") + 1)
+def dealt_groups(
+    sizes: dict[int, int], room: list[int]
+) -> tuple[list[tuple[int, list[int], list[int], int]], list[tuple[int, int]], list[int]]:
+    """Choose shards for groups, of which ``sizes`` gives the number for each size.
 
+    ``room`` is how many rows each shard takes.  Returns
 
-def balanced_shards(rows: DataFrame, links: DataFrame, shards: int, passes: int = 3) -> DataFrame:
-    """Deal rows to ``shards`` whose sizes differ by one row at most.
-
-    ``rows`` has a unique long ``row`` from ``monotonically_increasing_id``;
-    ``links`` has ``row`` and ``hub``, one line for each hub that a row belongs
-    to.  Returns row, shard (from 0) and slot (its number in the shard, from 0
-    without gaps).  No rows give no shards; there may be fewer rows than shards.
+    * for each size the shards that take whole groups, with how many groups
+      they and those before them take, and how many larger groups are cut;
+    * pieces of shards (rows, shard) for the groups that fit nowhere, one after
+      the other, and then for all rows without a group;
+    * where the pieces of each of these groups begin, and those of the others.
     """
-    total = rows.count()
-    quota = [total // shards + (x < total % shards) for x in range(shards)]
-    links = stored(links.join(links.groupBy("hub").count().where("count > 1").select("hub"), "hub"), "shard-links")
-    start = F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int")
-    placed = links.select("row").distinct().select("row", start.alias("shard"))
+    room = list(room)
+    runs, pieces, begins, begin = [], [], [], 0
+    for size in sorted(sizes, reverse=True):
+        left, ends, shards = sizes[size], [], []
+        runs.append((size, ends, shards, len(begins)))
+        while left and (fits := [x for x in sorted(range(len(room)), key=lambda x: -room[x]) if room[x] >= size]):
+            share = -(-left // len(fits))
+            for shard in fits:
+                taken = min(left, share, room[shard] // size)
+                if taken:
+                    room[shard] -= taken * size
+                    left -= taken
+                    ends.append(sizes[size] - left)
+                    shards.append(shard)
+        for _ in range(left):
+            begins.append(begin)
+            begin += size
+            rows = size
+            while rows:
+                shard = max(range(len(room)), key=room.__getitem__)
+                taken = min(rows, room[shard])
+                room[shard] -= taken
+                rows -= taken
+                pieces.append((taken, shard))
+    return runs, pieces + [(x, shard) for shard, x in enumerate(room)], [*begins, begin]
+
+
+def _neighbourhoods(links: DataFrame, labels: int, most: int, passes: int) -> DataFrame:
+    """Give linked rows one of ``labels`` labels, each to ``most`` rows at most; some rows get none."""
+    placed = links.select("row").distinct().withColumn("label", F.pmod(F.xxhash64("row"), F.lit(labels)).cast("int"))
     before = None
     for _ in range(passes):
-        votes = links.join(placed, "row").groupBy("hub", "shard").count()
+        votes = links.join(placed, "row").groupBy("hub", "label").count()
         asked = (
             links.join(votes, "hub")
-            .groupBy("row", "shard")
-            .agg(F.sum("count").alias("votes"))
+            .groupBy("row", "label")
+            .agg(F.sum("count").alias("votes"), F.min("hub").alias("hub"))
             .groupBy("row")
-            .agg(F.max_by("shard", F.struct("votes", F.pmod("shard", F.lit(shards)))).alias("shard"))
+            .agg(F.max_by("label", F.struct("votes", F.xxhash64("hub", "label"))).alias("label"))
         )
-        admitted = numbered(asked, "number", "shard").where(F.col("number") < _of_shard(quota))
-        placed = stored(admitted.select("row", "shard"), "shards")
-        after = placed.agg(F.count("*"), F.sum(F.xxhash64("row", "shard").cast("decimal(38,0)"))).first()
+        placed = stored(numbered(asked, "number", "label").where(F.col("number") < most).select("row", "label"), "labels")
+        after = placed.agg(F.count("*"), F.sum(F.xxhash64("row", "label").cast("decimal(38,0)"))).first()
         if after == before:
             break
         before = after
+    return placed
+
+
+def _grouped(links: DataFrame, shards: int, most: int, passes: int) -> DataFrame:
+    """The group of every linked row: all that hubs join, or a neighbourhood where that is more than ``most``."""
+    homes = stored(links.groupBy("row").agg(F.min("hub").alias("group"), F.max("hub").alias("last")), "homes")
+    if homes.where("group <> last").isEmpty():
+        return homes.select("row", "group")
+    joined = connected_components(links.join(homes, "row").select(F.col("group").alias("a"), F.col("hub").alias("b")))
+    joined = homes.join(joined.withColumnRenamed("node", "group"), "group", "left").select(
+        "row", "group", F.coalesce("component", "group").alias("component"), F.col("component").isNotNull().alias("several")
+    )
+    joined = stored(joined, "joined")
+    large = joined.where("several").groupBy("component").count().where(F.col("count") > most)
+    inner = stored(joined.join(large, "component", "left_semi").select("row", "group"), "large-groups")
+    whole = joined.join(large, "component", "left_anti").select("row", F.col("component").alias("group"))
+    if inner.isEmpty():
+        return whole
+    labels = _neighbourhoods(links.join(inner, "row", "left_semi"), shards, most, passes)
+    name = F.when(F.col("label").isNotNull(), F.xxhash64(F.lit("label"), "label")).otherwise(F.col("group"))
+    return whole.unionAll(inner.join(labels, "row", "left").select("row", name.alias("group")))
+
+
+def _longs(values: list[int]) -> Column:
+    return F.array(*[F.lit(x).cast("long") for x in values])
+
+
+def balanced_shards(rows: DataFrame, links: DataFrame, shards: int, passes: int = 3) -> DataFrame:
+    """Deal rows to ``shards`` whose sizes differ by one row at most.
+
+    ``rows`` has a unique long ``row`` from ``monotonically_increasing_id``;
+    ``links`` has ``row`` and a long ``hub``, one line for each hub that a row
+    belongs to.  Returns row, shard (from 0) and slot (its number in the shard,
+    from 0 without gaps).  No rows give no shards; there may be fewer rows than
+    shards.
+    """
+    total = rows.count()
+    quota = [total // shards + (x < total % shards) for x in range(shards)]
+    links = stored(links.join(links.groupBy("hub").count().where("count > 1").select("hub"), "hub"), "shard-links")
+    grouped = stored(_grouped(links, shards, max(quota), passes), "groups")
+    sizes = stored(
+        grouped.groupBy("group").agg(F.count("*").alias("size")).withColumn("row", F.monotonically_increasing_id()), "sizes"
+    )
+    runs, pieces, begins = dealt_groups({x["size"]: x["count"] for x in sizes.groupBy("size").count().collect()}, quota)
+    runs = rows.sparkSession.createDataFrame(runs, "size long, ends array<long>, shards array<int>, cuts long")
+    places = numbered(sizes, "number", "size").join(runs, "size").select(
+        "group",
+        F.expr("get(shards, size(filter(ends, x -> x <= number)))").alias("shard"),
+        F.expr("cuts + number - coalesce(array_max(ends), 0)").alias("cut"),
+    )
+    dealt = stored(grouped.join(places, "group").select("row", "shard", "cut"), "dealt")
 
-    taken = {x["shard"]: x["count"] for x in placed.groupBy("shard").count().collect()}
-    room = [quota[x] - taken.get(x, 0) for x in range(shards)]
-    ends = [sum(room[: x + 1]) for x in range(shards)]
-    linked = links.select("row").distinct().withColumn("linked", F.lit(True))
-    left = rows.select("row").join(placed, "row", "left_anti").join(linked, "row", "left")
-    left = numbered(left.select("row", F.coalesce("linked", F.lit(False)).alias("linked")), "number", "linked")
-    spilled = left.where("linked").count()
-    place = F.col("number") + F.when(F.col("linked"), 0).otherwise(spilled)
-    shard = sum((place >= end).cast("int") for end in ends)
-    everywhere = stored(placed.unionAll(left.select("row", shard.alias("shard"))), "shards")
-    return numbered(everywhere, "slot", "shard")
+    others = rows.select("row").join(dealt, "row", "left_anti").withColumn("cut", F.lit(len(begins) - 1).cast("long"))
+    left = numbered(dealt.where("shard is null").select("row", "cut").unionAll(others), "number", "cut")
+    place = F.element_at(_longs(begins), F.col("cut").cast("int") + 1) + F.col("number")
+    piece = sum((place >= end).cast("int") for end in accumulate(x for x, _ in pieces))
+    shard = F.element_at(_longs([x for _, x in pieces]), piece + 1).cast("int")
+    placed = dealt.where("shard is not null").select("row", "shard")
+    return numbered(stored(placed.unionAll(left.select("row", shard.alias("shard"))), "shards"), "slot", "shard")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
