@@ -35,6 +35,23 @@ def test_links_equal_those_of_all_pairs(spark):
     assert all(links[n + 10] <= x for n, x in enumerate(expected))
 
 
+def test_links_of_vectors_of_any_length(spark):
+    random = np.random.default_rng(3)
+    rows, expected = [], {}
+    for width in (2, 8, 12, 16, 24, 32, 48, 64):
+        first, aside = random.standard_normal((2, 150, width))
+        first /= np.linalg.norm(first, axis=1, keepdims=True)
+        aside -= (aside * first).sum(axis=1, keepdims=True) * first
+        aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+        vectors = np.concatenate([first, 0.901 * first + np.sqrt(1 - 0.901**2) * aside])
+        expected[width] = (vectors @ vectors.T >= 0.9).sum() - len(vectors)
+        rows += [(width * 1000 + n, x.tolist()) for n, x in enumerate(vectors)]
+    found = dict.fromkeys(expected, 0)
+    for x in link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect():
+        found[x.vec_id // 1000] += x.n_links
+    assert all(0.96 * links <= found[width] <= links for width, links in expected.items())
+
+
 def test_archives_give_back_every_page(spark):
     html = ["<p>ä</p>", "<p>ä</p>", "a\r\n\r\nWARC/1.1\r\n", None, "", "<p>ä</p>", "x" * 100000]
     urls = ["http://b.a.org/x?q=1", "http://a.org", None, "no url \r\n", "http://[bad", "http://b.a.org/x?q=1", "https://c.org:81/"]

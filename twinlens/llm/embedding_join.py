@@ -32,29 +32,34 @@ from twinlens.sources.tables import read_table
 #: Codes, codewords for each half, and how far a vector must point along a
 #: filter, in standard deviations of a random vector's product with it.
 CODES, WORDS, FAR = 6, 512, 3.75
+LEAST_WIDTH = 64
 SEED = 20240101
 
 
 @lru_cache(maxsize=8)
 def product_codes(width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rotations, and codewords of half the length of a unit vector's square."""
+    """Rotations, and codewords of half the length of a unit vector's square.
+
+    Narrow vectors are turned into a space of ``LEAST_WIDTH``.  That keeps their
+    angles, and there they pass as many filters as vectors of that width; in
+    their own few dimensions hardly any sum of two codewords points far enough.
+    """
     random = np.random.default_rng(SEED)
-    turns = np.linalg.qr(random.standard_normal((CODES, width, width)))[0]
-    words = random.standard_normal((CODES, 2, WORDS, width))
-    half = max(1, width // 2)
-    words[:, 0, :, half:] = 0
-    words[:, 1, :, : half if width > 1 else 0] = 0
+    space = max(width, LEAST_WIDTH)
+    turns = np.linalg.qr(random.standard_normal((CODES, space, space)))[0][:, :width]
+    words = random.standard_normal((CODES, 2, WORDS, space))
+    words[:, 0, :, space // 2 :] = 0
+    words[:, 1, :, : space // 2] = 0
     return turns, words / np.linalg.norm(words, axis=-1, keepdims=True) / np.sqrt(2)
 
 
 def passed(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All filters that unit ``vectors`` pass: row numbers and filter numbers."""
-    width = vectors.shape[1]
+    least = FAR / np.sqrt(max(vectors.shape[1], LEAST_WIDTH))
     rows, filters = [], []
-    for code, (turn, (first, second)) in enumerate(zip(*product_codes(width), strict=True)):
+    for code, (turn, (first, second)) in enumerate(zip(*product_codes(vectors.shape[1]), strict=True)):
         turned = vectors @ turn
         left, right = turned @ first.T, turned @ second.T
-        least = min(FAR / np.sqrt(width), 0.9)
         row, one = np.nonzero(left >= least - right.max(axis=1)[:, None])
         pair, other = np.nonzero(right[row] >= least - left[row, one][:, None])
         rows.append(row[pair])
