@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import data_dir
-from twinlens.llm.language_id import document_languages
+from twinlens.llm.language_id import document_languages, learn_languages, vocabulary
 from twinlens.llm.quality import score_quality
 from twinlens.llm.toxicity import grade_toxicity
 from twinlens.sources.tables import read_table
@@ -41,3 +41,11 @@ def test_toxicity(spark, tables):
 def test_languages(spark, tables):
     found = document_languages(spark, data_dir("sf0.1"))
     assert right(found, tables[0].select("doc_id", "lang"), "lang", "lang_pred") > 0.99
+
+
+def test_rare_languages_are_learned(spark):
+    common = [(n, "aa", " ".join(f"ab{chr(97 + x % 26)}{chr(97 + x // 26)}" for x in range(150))) for n in range(600)]
+    rare = [(n, "zz", f"zyx{chr(97 + n % 26)} zzy") for n in range(1000, 1012)]
+    docs = spark.createDataFrame(common + rare, "doc_id long, lang string, text string")
+    model = learn_languages(docs, vocabulary(b""), rows=60, most=100)
+    assert model.languages == ["aa", "zz"] and model.chances[:-1, 1].max() > 0.2

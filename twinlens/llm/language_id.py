@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinlens.llm.quality import held_out
+from twinlens.llm.storage import stored
 from twinlens.llm.text_hashing import Words, byte_class, hashed_words, running
 from twinlens.sources.tables import read_table
 
-#: The most documents that are learned from, and the most different words of them.
+#: The most documents of each language that are learned from, and the most different words of them.
 TRAINING_ROWS, TRAINING_WORDS = 8_000, 100_000
 #: The longest pieces that are used, in bytes.
 LONGEST = 6
@@ -144,27 +145,32 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def learn_languages(docs: DataFrame, pieces: np.ndarray, rows: int = TRAINING_ROWS, most: int = TRAINING_WORDS) -> PieceModel:
-    """Learn from about ``rows`` documents that are not held out and whose lang is known.
+    """Learn from documents that are not held out and whose lang is known.
 
-    They are chosen by a hash of doc_id; their ``most`` most frequent words are used.
+    About ``rows`` documents of each language are chosen by a hash of doc_id, or
+    all if there are fewer; their ``most`` most frequent words are used.  Each
+    language is learned by itself, so a common one takes nothing from a rare one.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out(F.col("doc_id")))
-    sizes = {x["lang"]: x["count"] for x in known.groupBy("lang").count().orderBy("lang").collect()}
-    bound = int(min(1.0, rows / max(sum(sizes.values()), 1)) * (1 << 30))
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < bound).select("lang", "text")
-    counted = (
-        chosen.mapInArrow(_counted, "lang string, word binary, count long")
-        .groupBy("lang", "word").agg(F.sum("count").alias("count"))
-        .orderBy(F.desc("count"), "lang", "word").limit(most).collect()
+    sizes = {x["lang"]: x["count"] for x in known.groupBy("lang").count().collect()}
+    bounds = docs.sparkSession.createDataFrame(
+        [(x, int(min(1.0, rows / size) * (1 << 30))) for x, size in sizes.items()], "lang string, bound long"
+    )
+    chosen = known.join(F.broadcast(bounds), "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.col("bound"))
+    counted = stored(
+        chosen.select("lang", "text")
+        .mapInArrow(_counted, "lang string, word binary, count long")
+        .groupBy("lang", "word").agg(F.sum("count").alias("count")),
+        "language-words",
     )
     languages = sorted(sizes)
-    place = {x: n for n, x in enumerate(languages)}
-    words = {x: n for n, x in enumerate(sorted({bytes(x["word"]) for x in counted}))}
-    counts = np.zeros((len(words), len(languages)))
-    for x in counted:
-        counts[words[bytes(x["word"])], place[x["lang"]]] = x["count"]
+    chances = np.zeros((len(pieces) + 1, len(languages)))
+    for n, language in enumerate(languages):
+        own = counted.where(F.col("lang") == language).orderBy(F.desc("count"), "word").limit(most).collect()
+        counts = np.array([[x["count"]] for x in own], dtype=np.float64)
+        chances[:, n] = fit_pieces([bytes(x["word"]) for x in own], counts, [language], np.ones(1), pieces).chances[:, 0]
     prior = np.array([sizes[x] for x in languages], dtype=np.float64) / max(sum(sizes.values()), 1)
-    return fit_pieces(list(words), counts, languages, prior, pieces)
+    return PieceModel(languages, prior, pieces, chances)
 
 
 def _predict(batches: Iterator[pa.RecordBatch], model: PieceModel) -> Iterator[pa.RecordBatch]:
