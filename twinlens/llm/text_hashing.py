@@ -19,8 +19,9 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 STEP = np.uint64(0xD1342543DE82EF95)
 
-#: Bytes as they are after lower-casing A-Z.
-LOWER = np.arange(256, dtype=np.uint8)
+#: Bytes as they are, and as they are after lower-casing A-Z.
+AS_IS = np.arange(256, dtype=np.uint8)
+LOWER = AS_IS.copy()
 LOWER[65:91] += 32
 
 
@@ -28,8 +29,8 @@ class Words(NamedTuple):
     """Words of the rows ``first`` to ``last`` (exclusive) of a batch.
 
     Row ``first + i`` has the words ``bounds[i]`` to ``bounds[i + 1]``.  Word j
-    is ``text[begins[j] : ends[j]]``, where ``text`` is in lower case; ``sums``
-    and ``inverse`` give the hash of any part of it.
+    is ``text[begins[j] : ends[j]]``; ``sums`` and ``inverse`` give the hash of
+    any part of ``text``, which is in lower case unless asked for as it is.
     """
 
     first: int
@@ -82,15 +83,17 @@ def slices(bounds: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
         first = last
 
 
-def hashed_words(column: pa.Array, word_bytes: np.ndarray, size: int = SLICE_BYTES) -> Iterator[Words]:
+def hashed_words(
+    column: pa.Array, word_bytes: np.ndarray, size: int = SLICE_BYTES, case: np.ndarray = LOWER
+) -> Iterator[Words]:
     """Hash every maximal run of ``word_bytes`` in each text, lower-casing A-Z.
 
-    About ``size`` bytes of text are taken at once.
+    About ``size`` bytes of text are taken at once.  ``case`` AS_IS keeps capitals.
     """
     data, bounds = utf8(column)
     power = inverse = np.ones(1, dtype=np.uint64)
     for first, last in slices(bounds, size):
-        text = LOWER[data[bounds[first] : bounds[last]]]
+        text = case[data[bounds[first] : bounds[last]]]
         rows = bounds[first : last + 1] - bounds[first]
         if len(text) >= len(power):
             power = np.full(len(text) + 1, BASE, dtype=np.uint64)
@@ -139,6 +142,20 @@ def distinct(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return values[new], running(new)[bounds]
 
 
+def joined(words: Words, kept: np.ndarray) -> pa.Array:
+    """Each row's ``kept`` words (a mask over all words), joined by single spaces."""
+    begins, ends = words.begins[kept], words.ends[kept]
+    places = running(ends - begins + 1)
+    source = np.arange(places[-1]) + np.repeat(begins - places[:-1], ends - begins + 1)
+    text = np.append(words.text, np.uint8(32))[source]
+    text[places[1:] - 1] = 32
+    bounds = running(kept)[words.bounds]
+    filled = bounds[1:] > bounds[:-1]
+    text = np.delete(text, places[bounds[1:][filled]] - 1)
+    offsets = (places[bounds] - running(filled)).astype(np.int32)
+    return pa.StringArray.from_buffers(len(filled), pa.py_buffer(offsets), pa.py_buffer(text))
+
+
 def running(counts: np.ndarray) -> np.ndarray:
     """The sum of ``counts`` before each position, and of all."""
     return np.concatenate([[0], np.cumsum(counts)])
