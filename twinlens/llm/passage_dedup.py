@@ -39,24 +39,28 @@ SHARD_ANCHORS = 1_000
 #: Bits of the filters: so many for each anchor, within these limits.
 BITS_EACH, LEAST_BITS, MOST_BITS = 16, 1 << 16, 1 << 28
 
-STRETCH = "doc_id long, row long, start long, key long, words binary"
+#: Bytes of stretches that a task holds back to send equal ones once.
+HELD_BYTES = 1 << 25
+
+OCCURRENCE = "doc_id long, row long, start long, stretch long"
+CONTENT = "key long, stretch long, n long, doc_id long, words binary"
 
 
 class SuffixAutomaton:
     """All substrings of the texts added, with the least document that holds each."""
 
     def __init__(self) -> None:
-        self.following: list[dict[int, int]] = [{}]
+        self.following: list[dict[bytes, int]] = [{}]
         self.link, self.length, self.least = [-1], [0], [np.iinfo(np.int64).max]
 
-    def _state(self, following: dict[int, int], link: int, length: int) -> int:
+    def _state(self, following: dict[bytes, int], link: int, length: int) -> int:
         self.following.append(following)
         self.link.append(link)
         self.length.append(length)
         self.least.append(self.least[0])
         return len(self.link) - 1
 
-    def _split(self, state: int, word: int, long: int) -> int:
+    def _split(self, state: int, word: bytes, long: int) -> int:
         """The state for ``word`` after ``state``, which ``long`` stands for together with longer texts."""
         if self.length[long] == self.length[state] + 1:
             return long
@@ -67,7 +71,7 @@ class SuffixAutomaton:
             state = self.link[state]
         return short
 
-    def add(self, text: list[int], doc_id: int) -> None:
+    def add(self, text: list[bytes], doc_id: int) -> None:
         last = 0
         for word in text:
             if word in self.following[last]:
@@ -88,7 +92,7 @@ class SuffixAutomaton:
             above = self.link[state]
             self.least[above] = min(self.least[above], self.least[state])
 
-    def least_documents(self, text: list[int], width: int) -> list[int]:
+    def least_documents(self, text: list[bytes], width: int) -> list[int]:
         """The least document that holds each run of ``width`` words of ``text``, an added text."""
         state, found = 0, []
         for place, word in enumerate(text, 1):
@@ -135,40 +139,69 @@ def _known(bits: np.ndarray, anchors: np.ndarray) -> np.ndarray:
     return bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1) == 1
 
 
-def _candidates(batches: Iterator[pa.RecordBatch], width: int, filters) -> Iterator[pa.RecordBatch]:
+def _candidates(batch: pa.RecordBatch, width: int, filters) -> Iterator[tuple[Words, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Stretches with repeated anchors: their keys, names, first words and numbers of windows."""
     repeated, crowded = filters.value
+    for words in hashed_words(batch.column(2), WORD_BYTES, case=AS_IS):
+        keys, places, counts = _stretches(words, width)
+        kept = _known(repeated, keys)
+        keys, places, counts = keys[kept], places[kept], counts[kept]
+        apart, windows = _known(crowded, keys), _grams(words.hashes, width)
+        single = np.repeat(places[apart] - running(counts[apart])[:-1], counts[apart]) + np.arange(counts[apart].sum())
+        keys = np.concatenate([keys[~apart], windows[single]])
+        places = np.concatenate([places[~apart], single])
+        counts = np.concatenate([counts[~apart], np.ones(len(single), dtype=np.int64)])
+        names = mix(windows[places] * STEP + windows[places + counts - 1] + counts.astype(np.uint64))
+        yield words, keys.view(np.int64), names.view(np.int64), places, counts
+
+
+def _occurrences(batches: Iterator[pa.RecordBatch], width: int, filters) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for words in hashed_words(batch.column(2), WORD_BYTES, case=AS_IS):
-            keys, places, counts = _stretches(words, width)
-            kept = _known(repeated, keys)
-            keys, places, counts = keys[kept], places[kept], counts[kept]
-            apart = _known(crowded, keys)
-            single = np.repeat(places[apart] - running(counts[apart])[:-1], counts[apart]) + np.arange(counts[apart].sum())
-            keys = np.concatenate([keys[~apart], _grams(words.hashes, width)[single]])
-            places = np.concatenate([places[~apart], single])
-            sizes = np.concatenate([counts[~apart], np.ones(len(single), dtype=np.int64)]) + width - 1
-            ends = running(sizes)
-            texts = words.hashes[np.arange(ends[-1]) + np.repeat(places - ends[:-1], sizes)]
+        for words, _, names, places, _ in _candidates(batch, width, filters):
             rows = np.searchsorted(words.bounds, places, side="right") - 1
             own = pa.array(rows + words.first)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0).take(own), batch.column(1).take(own),
-                    pa.array(places - words.bounds[rows]), pa.array(keys.view(np.int64)),
-                    pa.BinaryArray.from_buffers(
-                        pa.binary(), len(keys), [None, pa.py_buffer((8 * ends).astype(np.int32)), pa.py_buffer(texts)]
-                    ),
-                ],
-                names=["doc_id", "row", "start", "key", "words"],
-            )
+            columns = [batch.column(0).take(own), batch.column(1).take(own), pa.array(places - words.bounds[rows]), pa.array(names)]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "row", "start", "stretch"])
+
+
+def _contents(batches: Iterator[pa.RecordBatch], width: int, filters) -> Iterator[pa.RecordBatch]:
+    """The words of each stretch, with the number of its occurrences and the least document."""
+
+    def sent(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(held).combine_chunks()
+        names, doc_ids = table["stretch"].to_numpy(), table["doc_id"].to_numpy()
+        order = np.lexsort((doc_ids, names))
+        first = np.flatnonzero(np.append(True, np.diff(names[order]) != 0)[: len(order)])
+        table = table.take(pa.array(order[first]))
+        counts = pa.array(np.diff(np.append(first, len(order))))
+        return table.set_column(2, "n", counts).combine_chunks().to_batches()[0] if len(first) else held[0].slice(0, 0)
+
+    held, size = [], 0
+    for batch in batches:
+        for words, keys, names, places, counts in _candidates(batch, width, filters):
+            begins, ends = words.begins[places], words.ends[places + counts + width - 2]
+            bounds = running(ends - begins)
+            text = words.text[np.arange(bounds[-1]) + np.repeat(begins - bounds[:-1], ends - begins)]
+            own = pa.array(np.searchsorted(words.bounds, places, side="right") - 1 + words.first)
+            text = pa.BinaryArray.from_buffers(pa.binary(), len(keys), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(text)])
+            columns = [pa.array(keys), pa.array(names), pa.array(counts), batch.column(0).take(own), text]
+            held.append(pa.RecordBatch.from_arrays(columns, names=["key", "stretch", "n", "doc_id", "words"]))
+            size += int(bounds[-1])
+            if size >= HELD_BYTES:
+                yield sent(held)
+                held, size = [], 0
+    if held:
+        yield sent(held)
 
 
 def _look_up(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Build the automaton of each shard and stream its stretches through it."""
+    """Build the automaton of each shard and stream its stretches through it.
+
+    Rows come by shard, stretch and doc_id.
+    """
 
     def found(rows: list[dict]) -> pa.RecordBatch:
-        automaton = SuffixAutomaton()
-        texts = [np.frombuffer(x["words"], dtype=np.int64).tolist() for x in rows]
+        automaton, texts = SuffixAutomaton(), [x["words"].split() for x in rows]
         for row, text in zip(rows, texts, strict=True):
             automaton.add(text, row["doc_id"])
         automaton.finish()
@@ -179,6 +212,9 @@ def _look_up(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Recor
     held: list[dict] = []
     for batch in batches:
         for row in batch.to_pylist():
+            if held and held[-1]["stretch"] == row["stretch"]:
+                held[-1]["n"] += row["n"]
+                continue
             if held and held[0]["shard"] != row["shard"]:
                 yield found(held)
                 held = []
@@ -192,10 +228,13 @@ def _remove(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Record
         for words in hashed_words(batch.column(1), WORD_BYTES, case=AS_IS):
             hits = batch.column(2).slice(words.first, words.last - words.first)
             sizes = hits.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-            begins = hits.flatten().to_numpy(zero_copy_only=False).astype(np.int64) + np.repeat(words.bounds[:-1], sizes)
+            starts, bits = (x.to_numpy(zero_copy_only=False) for x in hits.flatten().flatten())
+            starts = starts + np.repeat(words.bounds[:-1], sizes)
             covered = np.zeros(len(words.hashes) + 1, dtype=np.int64)
-            np.add.at(covered, begins, 1)
-            np.add.at(covered, begins + width, -1)
+            for window in range(width - ANCHOR_WORDS + 1):
+                begins = starts[bits >> window & 1 == 1] + window
+                np.add.at(covered, begins, 1)
+                np.add.at(covered, begins + width, -1)
             kept = np.cumsum(covered)[:-1] == 0
             yield pa.RecordBatch.from_arrays(
                 [
@@ -231,8 +270,8 @@ def remove_repeats(docs: DataFrame, width: int = 13) -> DataFrame:
     with one doc_id, leave each other alone; a null doc_id is neither smaller nor
     larger than others.
     """
-    if width < ANCHOR_WORDS:
-        raise ValueError(f"width must be at least {ANCHOR_WORDS}")
+    if not ANCHOR_WORDS <= width < ANCHOR_WORDS + 62:
+        raise ValueError(f"width must be from {ANCHOR_WORDS} to {ANCHOR_WORDS + 61}")
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("row"), "text")
     known = texts.where("doc_id is not null")
@@ -242,21 +281,19 @@ def remove_repeats(docs: DataFrame, width: int = 13) -> DataFrame:
     bits = min(max(1 << (BITS_EACH * number).bit_length(), LEAST_BITS), MOST_BITS)
     filters = _filter(anchors, bits), _filter(anchors.where(F.col("count") > CROWD), bits)
     filters = spark.sparkContext.broadcast(filters)
-    candidates = known.mapInArrow(partial(_candidates, width=width, filters=filters), STRETCH)
-    stretch = F.xxhash64("key", "words").alias("stretch")
+    settings = {"width": width, "filters": filters}
     shard = F.pmod("key", F.lit(number // SHARD_ANCHORS + 1)).alias("shard")
-    distinct = candidates.groupBy("key", "words").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
-    shards = distinct.select(shard, stretch, "n", "doc_id", "words").repartition("shard").sortWithinPartitions("shard")
+    shards = known.mapInArrow(partial(_contents, **settings), CONTENT).select(shard, "stretch", "n", "doc_id", "words")
+    shards = shards.repartition("shard").sortWithinPartitions("shard", "stretch", "doc_id")
     least = stored(shards.mapInArrow(partial(_look_up, width=width), "stretch long, n long, least array<long>"), "least-documents")
-    hits = F.filter(
-        F.transform("least", lambda x, i: F.when(x < F.col("doc_id"), F.col("start") + i)), lambda x: x.isNotNull()
-    )
+    # Bit i tells that an earlier document has the i-th window of the stretch.
+    bits = F.transform("least", lambda x, i: F.when(x < F.col("doc_id"), F.call_function("shiftleft", F.lit(1).cast("long"), i)).otherwise(0))
     removed = (
-        join_found(candidates.select("doc_id", "row", "start", stretch), least, "stretch", "row")
-        .select("row", hits.alias("hits"))
-        .where(F.size("hits") > 0)
+        join_found(known.mapInArrow(partial(_occurrences, **settings), OCCURRENCE), least, "stretch", "row")
+        .select("row", F.col("start").cast("int").alias("start"), F.aggregate(bits, F.lit(0).cast("long"), lambda x, y: x + y).alias("bits"))
+        .where("bits > 0")
         .groupBy("row")
-        .agg(F.flatten(F.collect_list("hits")).alias("hits"))
+        .agg(F.collect_list(F.struct("start", "bits")).alias("hits"))
     )
     return (
         texts.join(removed, "row", "left")
