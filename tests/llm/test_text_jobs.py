@@ -8,6 +8,7 @@ import re
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from twinlens.llm.decontamination import find_passages
@@ -112,6 +113,22 @@ def test_secrets_of_known_forms_and_random_strings(spark):
     assert dict(cut.collect())[0] == "😀é [x] [x]" and dict(cut.collect())[5] == "[x]"
 
 
+def test_passages_do_not_begin_before_a_text(spark):
+    docs = spark.createDataFrame([(1, "x y z a b c q x"), (2, "x x x x x y z a b c")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "x x x x x y z a b c")], "item_id long, text string")
+    assert {x.doc_id: x.n_hit for x in find_passages(docs, items).collect()} == {1: 0, 2: 10}
+
+
+def test_long_white_space_is_tokenised(spark):
+    folder, text = os.environ["TOKENIZER_DIR"], "a" + " " * 1_000_000 + "b"
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    docs = spark.createDataFrame([(1, text), (2, "b")], "doc_id long, text string")
+    pieces = tokenised_pieces(docs, folder, "byte_bpe_50k").withColumn("row", F.lit("kept"))
+    placed = pack_pieces(pieces).where("doc_id = 1 and row = 'kept'").orderBy("piece").collect()
+    ids = b"".join(x["ids"] for x in placed)
+    assert ids == b"".join(x.to_bytes(4, "little") for x in [*tokenizer.encode(text, add_special_tokens=False).ids, 0])
+
+
 def test_packing_keeps_every_token_in_place(spark):
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
@@ -119,7 +136,7 @@ def test_packing_keeps_every_token_in_place(spark):
     rows = made_up(3)
     expected = {x[0]: [*tokenizer.encode(x[1] or "", add_special_tokens=False).ids, 0] for x in rows}
     docs = spark.createDataFrame(rows, DOCS).dropDuplicates(["doc_id"])
-    pieces = pack_pieces(tokenised_pieces(docs, os.path.join(folder, "byte_bpe_50k.tiktoken"), 256), 256).toPandas()
+    pieces = pack_pieces(tokenised_pieces(docs, folder, "byte_bpe_50k", 256), 256).toPandas()
     for doc_id, own in pieces.sort_values("piece").groupby("doc_id"):
         joined = b"".join(own["ids"])
         assert [int.from_bytes(joined[x : x + 4], "little") for x in range(0, len(joined), 4)] == expected[doc_id]

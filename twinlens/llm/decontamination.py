@@ -140,7 +140,7 @@ def places_of(runs: Runs, terms: np.ndarray, ends: np.ndarray, positions: np.nda
         exact = np.ones(len(run), dtype=bool)
         for rank in range(1, width):
             word = rarest[run, rank]
-            wanted = term[run, word] << 40 | np.maximum(start + word, 0)
+            wanted = (term[run, word] << 40) + start + word
             there = np.searchsorted(postings, wanted - near)
             there = postings[np.minimum(there, len(postings) - 1)]
             unused = rank >= runs.lengths[run]
