@@ -11,6 +11,7 @@ anew, for a few rounds.  Only lengths and row numbers take part in this.
 from __future__ import annotations
 
 import os
+import re
 from base64 import b64decode
 from collections.abc import Iterator
 from functools import lru_cache, partial
@@ -21,6 +22,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from twinlens.llm.storage import stored
 from twinlens.sources.tables import read_table
@@ -35,6 +37,9 @@ BATCH = 256
 #: How the tokenizer splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space in a row from which on the faster library can fail.
+LONG_SPACE = re.compile(r"\s{100000}")
+
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 PLACES = "row long, length long, sequence_id long, offset long, certified boolean, loose boolean"
 
@@ -46,7 +51,17 @@ def encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
 
 
-def _pieces(batches: Iterator[pa.RecordBatch], ranks: bytes, capacity: int, end_id: int) -> Iterator[pa.RecordBatch]:
+@lru_cache(maxsize=1)
+def tokenizer(definition: str) -> Tokenizer:
+    """The same tokenizer from its full definition: slower, but it takes any text."""
+    found = Tokenizer.from_str(definition)
+    found.encode_special_tokens = True
+    return found
+
+
+def _pieces(
+    batches: Iterator[pa.RecordBatch], ranks: bytes, definition: str, capacity: int, end_id: int
+) -> Iterator[pa.RecordBatch]:
     encode = encoding(ranks).encode_ordinary
     names = [x.split()[0] for x in PIECES.split(", ")]
     types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
@@ -55,7 +70,11 @@ def _pieces(batches: Iterator[pa.RecordBatch], ranks: bytes, capacity: int, end_
             rows = batch.slice(first, BATCH)
             out = []
             for doc_id, text in zip(rows.column(0).to_pylist(), rows.column(1), strict=True):
-                tokens = encode(text.as_py() or "")
+                text = text.as_py() or ""
+                if LONG_SPACE.search(text):
+                    tokens = tokenizer(definition).encode(text, add_special_tokens=False).ids
+                else:
+                    tokens = encode(text)
                 tokens.append(end_id)
                 ids, length = np.array(tokens, dtype="<u4").tobytes(), len(tokens)
                 cuts = [0, *range(length % capacity or capacity, length + 1, capacity)]
@@ -67,7 +86,7 @@ def _pieces(batches: Iterator[pa.RecordBatch], ranks: bytes, capacity: int, end_
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, types, strict=True)], names=names)
 
 
-def tokenised_pieces(docs: DataFrame, rank_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+def tokenised_pieces(docs: DataFrame, folder: str, name: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """Tokenise whole texts and cut what is longer than ``capacity``.
 
     ``docs`` has doc_id (long) and text; others are ignored, a null text is
@@ -75,13 +94,16 @@ def tokenised_pieces(docs: DataFrame, rank_file: str, capacity: int = 2048, end_
     the first may be shorter than ``capacity``.  Returns doc_id, piece,
     start, length and ids, as little-endian unsigned 32-bit numbers.
 
-    ``rank_file`` lists the tokenizer's merges by rank.  It is read here and sent
-    to the tasks, which need no access to it.
+    ``folder`` holds the tokenizer as ``name``.tiktoken, its merges by rank, and as
+    ``name``.json, its full definition.  Both are read here and sent to the tasks,
+    which need no access to them.
     """
-    with open(rank_file, "rb") as file:
+    with open(os.path.join(folder, f"{name}.tiktoken"), "rb") as file:
         ranks = file.read()
+    with open(os.path.join(folder, f"{name}.json"), encoding="utf-8") as file:
+        definition = file.read()
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return texts.mapInArrow(partial(_pieces, ranks=ranks, capacity=capacity, end_id=end_id), PIECES)
+    return texts.mapInArrow(partial(_pieces, ranks=ranks, definition=definition, capacity=capacity, end_id=end_id), PIECES)
 
 
 def fewest_sequences(lengths: np.ndarray, capacity: int) -> int:
@@ -162,12 +184,15 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, rounds: int = 3) -> Dat
     piece's group provably uses as few sequences as can be).  An empty table
     gives an empty one.
     """
-    pieces = stored(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
-    whole = F.col("length") == capacity
-    placed = pieces.where(whole).select(
+    row = "row"
+    while row in pieces.columns:
+        row += "_"
+    pieces = stored(pieces.withColumn(row, F.monotonically_increasing_id()), "pieces")
+    whole, numbered = F.col("length") == capacity, pieces.select(F.col(row).alias("row"), "length")
+    placed = numbered.where(whole).select(
         "row", (-1 - F.col("row")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"), F.lit(True).alias("certified")
     )
-    left = pieces.where(~whole).select(
+    left = numbered.where(~whole).select(
         "row", "length", F.lit(None).cast("long").alias("sequence_id"), F.lit(None).cast("long").alias("offset")
     )
     for turn in range(rounds + 1):
@@ -185,15 +210,15 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, rounds: int = 3) -> Dat
         final = packed if turn == rounds else packed.where("not loose")
         placed = placed.unionAll(final.select("row", "sequence_id", "offset", "certified"))
         left = packed.where("loose").select("row", "length", "sequence_id", "offset")
-    return pieces.join(placed, "row").drop("row")
+    return pieces.join(placed.withColumnRenamed("row", row), row).drop(row)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 2048 byte-level BPE tokens.
 
-    ``tokenizer_dir`` holds byte_bpe_50k.tiktoken; by default the environment
-    variable TOKENIZER_DIR names it.
+    ``tokenizer_dir`` holds byte_bpe_50k.tiktoken and byte_bpe_50k.json; by default
+    the environment variable TOKENIZER_DIR names it.
     """
-    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    pieces = tokenised_pieces(read_table(spark, data_dir, "documents"), file)
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    pieces = tokenised_pieces(read_table(spark, data_dir, "documents"), folder, "byte_bpe_50k")
     return pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
