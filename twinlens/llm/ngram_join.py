@@ -235,18 +235,16 @@ def group_similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> D
     unless all of its members are null.  An empty table gives an empty one.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    indexed = stored(
-        texts.mapInArrow(
-            partial(_indexed, width=width, percent=percent),
-            "doc_id long, n_shingles long, node long, keys array<long>",
-        ),
-        "ngram-keys",
+    # Keys take more room than texts, so they aren't kept but made again from texts.
+    keyed = texts.mapInArrow(
+        partial(_indexed, width=width, percent=percent), "doc_id long, n_shingles long, node long, keys array<long>"
     )
+    indexed = stored(keyed.drop("keys"), "ngram-nodes")
     nodes = indexed.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("smallest"))
 
     by_key = Window.partitionBy("key")
     shared = stored(
-        indexed.select("node", F.explode("keys").alias("key"))
+        keyed.select("node", F.explode("keys").alias("key"))
         .select("key", "node", F.min("node").over(by_key).alias("least"), F.max("node").over(by_key).alias("most"))
         .where("least < most")
         .select("key", "node")
@@ -293,7 +291,7 @@ def group_similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> D
     named = members.groupBy("component").agg(F.min("smallest").alias("component_id"))
     found = members.join(named, "component").select("node", "component_id")
     alone = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return indexed.drop("keys").join(found, "node", "left").select("doc_id", "n_shingles", alone.alias("component_id"))
+    return indexed.join(found, "node", "left").select("doc_id", "n_shingles", alone.alias("component_id"))
 
 
 def similar_text_groups(spark: SparkSession, data_dir: str) -> DataFrame:

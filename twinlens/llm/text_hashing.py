@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 STEP = np.uint64(0xD1342543DE82EF95)
@@ -88,7 +88,7 @@ def hashed_words(
 ) -> Iterator[Words]:
     """Hash every maximal run of ``word_bytes`` in each text, lower-casing A-Z.
 
-    About ``size`` bytes of text are taken at once.  ``case`` AS_IS keeps capitals.
+    About ``size`` bytes of text are taken at once, which bounds the memory of a task.  ``case`` AS_IS keeps capitals.
     """
     data, bounds = utf8(column)
     power = inverse = np.ones(1, dtype=np.uint64)

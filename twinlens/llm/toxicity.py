@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinlens.llm.quality import held_out
+from twinlens.llm.storage import stored
 from twinlens.llm.text_hashing import byte_class, distinct, hashed_words, running
 from twinlens.sources.tables import read_table
 
@@ -93,31 +94,57 @@ def fit_ordinal(features: np.ndarray, rows: np.ndarray, columns: np.ndarray, gra
     return OrdinalModel(features, state[: len(features)], state[len(features)] + np.concatenate([[0.0], np.cumsum(gaps)]))
 
 
-def fit_severity(texts: pa.Array, toxic: np.ndarray) -> OrdinalModel:
-    """Learn grades 0 to GRADES from texts that are only marked toxic or not.
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many toxic and other texts of a batch have each feature."""
+    for batch in batches:
+        toxic = batch.column(0).to_numpy(zero_copy_only=False)
+        for first, _, values, bounds in features_of(batch.column(1)):
+            own = np.repeat(toxic[first : first + len(bounds) - 1], np.diff(bounds))
+            features, place = np.unique(values, return_inverse=True)
+            bad = np.bincount(place, own, len(features)).astype(np.int64)
+            counts = np.bincount(place, minlength=len(features)) - bad
+            yield pa.RecordBatch.from_arrays([features.view(np.int64), bad, counts], names=["feature", "bad", "good"])
+
+
+def _kept(batches: Iterator[pa.RecordBatch], features: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Which of the sorted ``features`` each text has."""
+    for batch in batches:
+        for first, last, values, bounds in features_of(batch.column(1)):
+            at = np.searchsorted(features, values)
+            known = features[np.minimum(at, len(features) - 1)] == values if len(features) else np.zeros(len(values), dtype=bool)
+            columns = pa.ListArray.from_arrays(running(known)[bounds].astype(np.int32), pa.array(at[known].astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first), columns], names=["toxic", "columns"])
+
+
+def fit_severity(texts: DataFrame) -> OrdinalModel:
+    """Learn grades 0 to GRADES from ``texts`` (toxic, text) that are only marked toxic or not.
 
     Features that are far more frequent in toxic texts are telling.  Toxic
     texts are graded by how many telling features they have: those with the
-    fewest third get 1, and so on.
+    fewest third get 1, and so on.  So grades tell toxic texts from each other;
+    they don't measure harm on a scale of their own, and longer texts get more.
+
+    Features are made and counted in the tasks.  Only the telling ones come to
+    the driver, at most FEATURES, and for each text which of them it has.
     """
-    parts = [(first, values, bounds) for first, _, values, bounds in features_of(texts)]
-    values = np.concatenate([np.zeros(0, dtype=np.uint64), *[x[1] for x in parts]])
-    rows = np.concatenate([np.zeros(0, dtype=np.int64), *[np.repeat(np.arange(len(b) - 1) + a, np.diff(b)) for a, _, b in parts]])
-    features, columns, counts = np.unique(values, return_inverse=True, return_counts=True)
-    bad = np.bincount(columns, toxic[rows], len(features))
-    share = (bad + 0.1) / (toxic.sum() + 1), (counts - bad + 0.1) / ((1 - toxic).sum() + 1)
-    telling = (bad >= max(LEAST_DOCUMENTS, LEAST_SHARE * toxic.sum())) & (share[0] > TELLING * share[1])
-    kept = np.sort(np.argsort(-bad * telling, kind="stable")[:FEATURES])
-    kept = kept[telling[kept]]
-    number = np.full(len(features), -1)
-    number[kept] = np.arange(len(kept))
-    used = number[columns] >= 0
-    evidence = np.bincount(rows, telling[columns], len(toxic))[toxic > 0]
+    sizes = {x["toxic"]: x["count"] for x in texts.groupBy("toxic").count().collect()}
+    bad, good = sizes.get(1, 0), sizes.get(0, 0)
+    counted = texts.select("toxic", "text").mapInArrow(_counted, "feature long, bad long, good long")
+    counted = counted.groupBy("feature").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+    share = (F.col("bad") + 0.1) / (bad + 1), (F.col("good") + 0.1) / (good + 1)
+    telling = counted.where((F.col("bad") >= max(LEAST_DOCUMENTS, LEAST_SHARE * bad)) & (share[0] > TELLING * share[1]))
+    telling = telling.orderBy(F.desc("bad"), "feature").limit(FEATURES).select("feature").toArrow()
+    features = np.sort(telling["feature"].to_numpy().view(np.uint64))
+    sample = texts.orderBy("toxic", "text").select("toxic", "text")
+    sample = sample.mapInArrow(partial(_kept, features=features), "toxic int, columns array<int>").toArrow()
+    toxic, lists = sample["toxic"].to_numpy(), sample["columns"].combine_chunks()
+    counts = lists.value_lengths().to_numpy(zero_copy_only=False)
+    evidence = counts[toxic > 0]
     grades = np.zeros(len(toxic), dtype=np.int64)
     if len(evidence):
         cuts = np.quantile(evidence, np.arange(1, GRADES) / GRADES)
         grades[toxic > 0] = 1 + np.searchsorted(cuts, evidence)
-    return fit_ordinal(features[kept], rows[used], number[columns[used]], grades)
+    return fit_ordinal(features, np.repeat(np.arange(len(toxic)), counts), lists.flatten().to_numpy(), grades)
 
 
 def _grade(batches: Iterator[pa.RecordBatch], model: OrdinalModel) -> Iterator[pa.RecordBatch]:
@@ -156,8 +183,8 @@ def grade_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
     bound = sum(F.when(F.col("toxic") == x, int(min(1.0, rows / n) * (1 << 30))).otherwise(0) for x, n in sizes.items())
     chosen = marked.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < bound) if sizes else marked
     # At most about 2 * rows ids, whatever the number of documents.
-    sample = texts.join(F.broadcast(chosen.distinct()), "doc_id").orderBy("doc_id", "toxic", "text").toArrow()
-    model = fit_severity(sample["text"].combine_chunks(), sample["toxic"].to_numpy().astype(np.float64))
+    sample = texts.join(F.broadcast(chosen.distinct()), "doc_id")
+    model = fit_severity(stored(sample.select(F.col("toxic").cast("int").alias("toxic"), "text"), "toxicity-sample"))
     return texts.mapInArrow(
         partial(_grade, model=model), "doc_id long, expected_severity double, severity int, score double"
     ).select(
