@@ -8,6 +8,7 @@ the last returns where each piece of a document is in the packed sequences.
 from __future__ import annotations
 
 import os
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from twinlens.llm.ngram_join import group_similar_texts
 from twinlens.llm.quality import fit_quality, quality_of
 from twinlens.llm.secret_scan import find_secrets, without_spans
 from twinlens.llm.sequence_packing import pack_pieces, tokenised_pieces
-from twinlens.llm.storage import stored
+from twinlens.llm.storage import stored_alone
 from twinlens.sources.tables import read_table
 
 #: What stands in a text where a secret was.
@@ -45,31 +46,42 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80 percent of its five-word runs."""
-    groups = stored(group_similar_texts(named(docs), width=5, percent=80), "groups")
-    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
+
+    def not_as_they_are() -> DataFrame:
+        groups = group_similar_texts(named(docs), width=5, percent=80).groupBy("doc_id")
+        groups = groups.agg(F.first(F.col("doc_id") == F.col("component_id")).alias("stays"), F.count("*").alias("rows"))
+        return groups.where("not stays or rows > 1").select("doc_id", "stays")
+
+    found = stored_alone(not_as_they_are, "similar-texts")
+    repeated = found.where("stays")
     twice = docs.join(repeated, F.xxhash64(docs["doc_id"], docs["text"]) == repeated["doc_id"], "left_semi")
-    return without(docs, others.unionAll(repeated)).unionAll(twice.dropDuplicates(["doc_id", "text"]))
+    return without(docs, found).unionAll(twice.dropDuplicates(["doc_id", "text"]))
 
 
 def drop_test_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    found = stored(find_passages(named(docs), read_table(spark, data_dir, "benchmark"), near=0), "passages")
-    return without(docs, found.where("n_hit > 0").select("doc_id").distinct())
+    items = read_table(spark, data_dir, "benchmark")
+    found = stored_alone(
+        lambda: find_passages(named(docs), items, near=0).where("n_hit > 0").select("doc_id").distinct(), "test-passages"
+    )
+    return without(docs, found)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace secrets in texts."""
-    found = stored(find_secrets(named(docs)).where("size(spans) > 0").dropDuplicates(["doc_id"]), "found-secrets")
-    found = found.withColumnRenamed("doc_id", "_named")
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(without_spans(F.col("text"), F.col("spans"), REMOVED))
-    joined = docs.join(found, F.xxhash64(docs["doc_id"], docs["text"]) == found["_named"], "left")
-    return joined.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    found = stored_alone(
+        lambda: find_secrets(named(docs)).where("size(spans) > 0").dropDuplicates(["doc_id"]), "found-secrets"
+    )
+    # Documents may have columns of any name, so theirs stay apart from those of what was found.
+    rows = docs.select(F.struct("*").alias("doc")).join(found, F.xxhash64("doc.doc_id", "doc.text") == F.col("doc_id"), "left")
+    text = F.when(F.col("spans").isNull(), F.col("doc.text")).otherwise(without_spans(F.col("doc.text"), F.col("spans"), REMOVED))
+    new = {"text": text, "n_chars": F.length(text).cast("long")}
+    return rows.select(*[new.get(x, F.col("doc")[x]).alias(x) for x in docs.columns])
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut documents into pieces of at most 2048 tokens and place these in sequences."""
-    pieces = tokenised_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    pieces = tokenised_pieces(docs, os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
     return pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
 
 
@@ -86,5 +98,5 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to ``documents``; each writes its result and the next reads it."""
     docs = read_table(spark, data_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-"))
+        docs = stored_alone(partial(stage, spark, docs, data_dir), name.replace(" ", "-"))
     return docs
