@@ -18,7 +18,7 @@ from twinlens.llm.ngram_join import group_similar_texts
 from twinlens.llm.quality import fit_quality, quality_of
 from twinlens.llm.secret_scan import find_secrets, without_spans
 from twinlens.llm.sequence_packing import pack_pieces, tokenised_pieces
-from twinlens.llm.storage import stored_alone
+from twinlens.sources.storage import stored_alone
 from twinlens.sources.tables import read_table
 
 #: What stands in a text where a secret was.

@@ -105,6 +105,22 @@ def classify_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.predict(scoring_documents(spark, data_dir)).select("doc_id", "category")
 
 
+def save_document_model(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Fit the classifier on all usable labelled documents and save it to the new folder ``path``."""
+    fit_document_model(spark, training_documents(spark, data_dir)).save(path)
+
+
+def document_model_reuse(spark: SparkSession, data_dir: str, saved: str | None = None) -> DataFrame:
+    """Classify documents with the model in the folder ``saved``; labelled ones aren't read.
+
+    Without a folder, the model is fitted and saved to a new one first.
+    """
+    if saved is None:
+        saved = fresh_dir(spark, "document-model")
+        save_document_model(spark, data_dir, saved)
+    return NaiveBayesModel.load(spark, saved).predict(scoring_documents(spark, data_dir)).select("doc_id", "category")
+
+
 def classify_documents_listed_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """As ``classify_documents``, decoding class indexes through ``label_list``."""
     model = fit_document_model(spark, training_documents(spark, data_dir))

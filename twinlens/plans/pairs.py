@@ -82,7 +82,7 @@ def majority_class_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
         majority.alias("majority"),
         test_rows.alias("test_rows"),
         correct.alias("correct"),
-        (correct / test_rows).alias("accuracy"),
+        F.try_divide(correct, test_rows).alias("accuracy"),
     )
 
 

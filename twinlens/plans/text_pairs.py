@@ -9,20 +9,26 @@ one PipelineModel fitted on training rows only.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.feature import Word2VecModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twinlens.functions.keys import key_hash
+from twinlens.functions.numbers import java_double_string
 from twinlens.functions.text import remove_stop_words, tokenize
+from twinlens.functions.vectors import VECTOR_SEPARATOR
 from twinlens.operators import cleaning, trees
 from twinlens.operators.splitting import train_test
 from twinlens.operators.text_pair_models import PairFeatureSettings, fit_pair_pipeline, learner_of
+from twinlens.operators.vector_lines import SCORE_SHORT, TRAIN_SHORT
 from twinlens.operators.word_vectors import embedder, fit_word_vectors, word_table
 from twinlens.plans.pairs import preprocessed_corpus
 from twinlens.sources.lines import store_predictions
-from twinlens.sources.models import save_model
-from twinlens.sources.tables import ensure_checkpoint_dir, fresh_dir, read_table
+from twinlens.sources.models import load_word_vectors, save_model
+from twinlens.sources.tables import claim_dir, ensure_checkpoint_dir, fresh_dir, read_table
 
 def label_target():
     """Target 1.0 for label '1', 0.0 for '0', whatever the majority."""
@@ -171,6 +177,29 @@ def pair_score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pair_out_of_fold_scores(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Score every labelled pair with a forest that has never seen its fold.
+
+    A pair's fold comes from the hash of its id that also makes the splits, so
+    pairs with one id share a fold.  Word vectors and category codes are fitted on
+    the other folds, too.  A score that contradicts the label marks a label worth
+    checking.  One row per clean pair: id, qid1, qid2, label, fold and score.
+    """
+    pairs = cleaning.clean_labelled_pairs(read_table(spark, data_dir, "question_pairs"))
+    pairs = pairs.withColumn("fold", F.floor(key_hash("id") * folds).cast("int")).withColumn("y", label_target())
+    scored = []
+    for fold in range(folds):
+        others, own = pairs.where(F.col("fold") != fold), pairs.where(F.col("fold") == fold)
+        if others.isEmpty() or own.isEmpty():
+            continue
+        train = others.select("id", "text1", "text2", "label", "y")
+        model = _per_side_forest(spark, data_dir, trees.forest_regressor(100, features="indexed"), train)
+        scored.append(model.transform(own).select("id", "qid1", "qid2", "label", "fold", F.col("prediction").alias("score")))
+    if not scored:
+        return pairs.select("id", "qid1", "qid2", "label", "fold", F.lit(None).cast("double").alias("score"))
+    return reduce(DataFrame.unionAll, scored)
+
+
 def pair_forest_score_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = _scored_holdout(spark, data_dir)
     correct = ((F.col("prediction") > 0.5) == (F.col("y") == 1.0)).cast("long")
@@ -210,25 +239,71 @@ def word_vector_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return table
 
 
-def _embed_clean_pairs(spark: SparkSession, data_dir: str, model: Word2VecModel) -> DataFrame:
-    pairs = cleaning.clean_labelled_pairs(read_table(spark, data_dir, "question_pairs")).select(
-        "id",
-        remove_stop_words(tokenize("text1")).alias("tokens1"),
-        remove_stop_words(tokenize("text2")).alias("tokens2"),
+def embed_pairs(pairs: DataFrame, model: Word2VecModel) -> DataFrame:
+    """``pairs`` with vec1 and vec2, the averages of their texts' word vectors, for text1 and text2."""
+    kept = [x for x in pairs.columns if x not in ("text1", "text2")]
+    tokens = pairs.select(
+        *kept, remove_stop_words(tokenize("text1")).alias("tokens1"), remove_stop_words(tokenize("text2")).alias("tokens2")
     )
-    embedded = embedder(model, "tokens2", "v2").transform(embedder(model, "tokens1", "v1").transform(pairs))
-    return embedded.select("id", vector_to_array("v1").alias("vec1"), vector_to_array("v2").alias("vec2"))
+    embedded = embedder(model, "tokens2", "v2").transform(embedder(model, "tokens1", "v1").transform(tokens))
+    return embedded.select(*kept, vector_to_array("v1").alias("vec1"), vector_to_array("v2").alias("vec2"))
+
+
+def _embed_clean_pairs(spark: SparkSession, data_dir: str, model: Word2VecModel) -> DataFrame:
+    pairs = cleaning.clean_labelled_pairs(read_table(spark, data_dir, "question_pairs"))
+    return embed_pairs(pairs.select("id", "text1", "text2"), model)
 
 
 def text_pair_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _embed_clean_pairs(spark, data_dir, fit_corpus_vectors(spark, data_dir))
 
 
-def word_model_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save corpus word vectors, load them back and embed clean pairs with the copy."""
-    path = fresh_dir(spark, "corpus-word-vectors")
-    save_model(fit_corpus_vectors(spark, data_dir), path)
-    return _embed_clean_pairs(spark, data_dir, Word2VecModel.load(path))
+def word_model_reuse(spark: SparkSession, data_dir: str, saved: str | None = None) -> DataFrame:
+    """Embed clean pairs with the corpus word vectors in the folder ``saved``, without training.
+
+    Without a folder, the vectors are trained and saved to a new one first.
+    """
+    if saved is None:
+        saved = fresh_dir(spark, "corpus-word-vectors")
+        save_model(fit_corpus_vectors(spark, data_dir), saved)
+    return _embed_clean_pairs(spark, data_dir, load_word_vectors(saved))
+
+
+def vector_text(vector: str) -> Column:
+    """A vector as the vector-pair files have it: numbers that read back as they were, two spaces apart."""
+    return F.array_join(F.transform(vector, java_double_string), VECTOR_SEPARATOR)
+
+
+def pair_vector_files(spark: SparkSession, data_dir: str, root: str | None = None, saved: str | None = None) -> DataFrame:
+    """Turn question pairs into the text files that the vector jobs read.
+
+    The new folder ``root`` gets the text folders ``train`` and ``score``, laid out as
+    TRAIN_SHORT and SCORE_SHORT, and the table ``left_out`` (file, id, reason) of pairs
+    that such a line can't carry: 'separator' if an id holds a comma or line break,
+    'header' if one reads as the name of a field.  ``saved`` may name a folder with word
+    vectors.  Returns the lines: file, id and line.
+    """
+    root = root or fresh_dir(spark, "pair-vector-files")
+    claim_dir(spark, root)
+    model = load_word_vectors(saved) if saved else fit_corpus_vectors(spark, data_dir)
+    labelled = cleaning.clean_labelled_pairs(read_table(spark, data_dir, "question_pairs"))
+    lines, left_out = [], []
+    for file, pairs, keys, label, header in (
+        ("train", labelled, ["id", "qid1", "qid2"], ["label"], TRAIN_SHORT.header_marker),
+        ("score", scoring_pairs(spark, data_dir), ["test_id"], [], SCORE_SHORT.header_marker),
+    ):
+        reason = F.when(F.concat(*keys).rlike("[,\\n\\r]"), "separator").when(F.array_contains(F.array(*keys), header), "header")
+        pairs = pairs.select(*keys, *label, "text1", "text2", reason.alias("reason"))
+        left_out.append(pairs.where("reason is not null").select(F.lit(file).alias("file"), F.col(keys[0]).alias("id"), "reason"))
+        line = F.concat_ws(",", *keys, vector_text("vec1"), vector_text("vec2"), *label)
+        embedded = embed_pairs(pairs.where("reason is null").drop("reason"), model)
+        lines.append(embedded.select(F.lit(file).alias("file"), F.col(keys[0]).alias("id"), line.alias("line")))
+    reduce(DataFrame.unionAll, left_out).write.parquet(f"{root}/left_out")
+    reduce(DataFrame.unionAll, lines).write.parquet(f"{root}/lines")
+    written = spark.read.parquet(f"{root}/lines")
+    for file in ("train", "score"):
+        written.where(F.col("file") == file).select("line").write.text(f"{root}/{file}")
+    return written
 
 
 def pair_side_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,6 +340,31 @@ def pair_corpus_score(spark: SparkSession, data_dir: str, root: str | None = Non
     return store_predictions(scored, "test_id", "score", root)
 
 
+def pair_scoring_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Do ``pair_corpus_score`` and keep all that it makes in the new folder ``root``.
+
+    If the folder exists, the run fails and leaves it as it is.  Besides the outputs
+    listed it holds ``word-vectors``, the word model, and ``model``, the forest with its
+    fitted feature stages.  Returns the outputs: output, path inside the folder, and
+    rows.  The same list is written last, as ``manifest``: a folder without it is unfinished.
+    """
+    root = root or fresh_dir(spark, "pair-scoring-run")
+    claim_dir(spark, root)
+    pair_corpus_score(spark, data_dir, root)
+    word_table(load_word_vectors(f"{root}/word-vectors")).write.parquet(f"{root}/word-table")
+    cleaning.pair_input_rejects(read_table(spark, data_dir, "question_pairs")).write.parquet(f"{root}/training-rejects")
+    cleaning.request_pair_rejects(read_table(spark, data_dir, "pair_requests")).write.parquet(f"{root}/request-rejects")
+    outputs = {
+        "word_vectors": ("word-table", spark.read.parquet),
+        "training_rejects": ("training-rejects", spark.read.parquet),
+        "request_rejects": ("request-rejects", spark.read.parquet),
+        "predictions": ("lines", spark.read.text),
+    }
+    rows = [(name, path, read(f"{root}/{path}").count()) for name, (path, read) in outputs.items()]
+    spark.createDataFrame(rows, "output string, path string, rows bigint").coalesce(1).write.parquet(f"{root}/manifest")
+    return spark.read.parquet(f"{root}/manifest")
+
+
 # ------------------------------------------------------- shared documents
 def document_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duplicate-style pairs from the shared documents.

@@ -34,6 +34,16 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/twinlens/{purpose}-{uuid.uuid4().hex}"
 
 
+def claim_dir(spark: SparkSession, path: str) -> None:
+    """Make the new folder ``path``; if there is anything by that name, fail and leave it alone."""
+    context = spark.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(context._jsc.hadoopConfiguration())
+    if files.exists(folder):
+        raise FileExistsError(path)
+    files.mkdirs(folder)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Let ``DataFrame.checkpoint`` use the shared folder."""
     if not spark.sparkContext.getCheckpointDir():
