@@ -24,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from twinlens.llm.hot_keys import join_found
-from twinlens.llm.storage import stored
+from twinlens.operators.hot_keys import join_found
+from twinlens.sources.storage import stored
 
 BRANCHES = 1_000
 #: Ids of conversations that end at a node are put in order in ranges of two to this power.

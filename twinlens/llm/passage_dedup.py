@@ -25,8 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinlens.llm.hot_keys import join_found
-from twinlens.llm.storage import stored
+from twinlens.operators.hot_keys import join_found
+from twinlens.sources.storage import stored
 from twinlens.llm.text_hashing import AS_IS, STEP, Words, byte_class, hashed_words, joined, mix, running
 from twinlens.sources.tables import read_table
 
