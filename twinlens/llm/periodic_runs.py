@@ -99,6 +99,8 @@ def common_length(levels: list[Level], a: np.ndarray, b: np.ndarray) -> np.ndarr
 
     rising, highest = np.arange(len(a)), np.full(len(a), len(levels) - 1)
     for depth, above in enumerate(levels[1:]):
+        if not len(rising):
+            break
         go_on(levels[depth], rising[~equal(above, rising)])
         both = (above.at[a[rising]] >= 0) & (above.at[b[rising]] >= 0)
         highest[rising[~both]] = depth
@@ -136,9 +138,11 @@ def runs_of(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     for place, period in candidates(words, rows, int(np.diff(bounds).max(initial=0))):
         if forward is None:
             forward, backward = grammar(words, bounds), grammar(words[::-1], size - bounds[::-1])
-        while len(place):
+        for turn in range(3):
             # Neighbours on the grid are mostly in one run: look up the first, keep those that its run leaves out.
-            heads = np.flatnonzero(np.append(True, (np.diff(period) != 0) | (np.diff(place) != period[1:])))
+            # What two such turns leave is looked up together.
+            new = np.append(True, (np.diff(period) != 0) | (np.diff(place) != period[1:]))[: len(place)]
+            heads = np.flatnonzero(new | (turn == 2))
             at, step = place[heads], period[heads]
             end = np.minimum(at + step + common_length(forward, at, at + step), bounds[rows[at] + 1])
             begin = np.maximum(at - common_length(backward, size - at, size - at - step), bounds[rows[at]])
