@@ -112,6 +112,22 @@ def name_columns(df: DataFrame, names: list[str]) -> DataFrame:
     return df.toDF(*names)
 
 
+def rule_failures(df: DataFrame, rules: dict[str, str]) -> DataFrame:
+    """For each named SQL condition, how many rows fail it, and how many fail it alone.
+
+    A condition that is unknown (null) fails.  Returns rule, failed, failed_alone,
+    from one pass over ``df``.
+    """
+    fails = F.array(*[F.when(F.expr(condition), 0).otherwise(1) for condition in rules.values()])
+    total = F.aggregate("fails", F.lit(0), lambda done, x: done + x)
+    failed = df.select(fails.alias("fails")).select("fails", total.alias("total"))
+    counts = []
+    for i, rule in enumerate(rules):
+        fault = F.col("fails")[i] == 1
+        counts.append(F.struct(F.lit(rule).alias("rule"), F.count_if(fault).alias("failed"), F.count_if(fault & (F.col("total") == 1)).alias("failed_alone")))
+    return failed.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+
+
 def clean_with_sql(df: DataFrame, condition: str) -> DataFrame:
     """Keep the rows of ``df`` satisfying a SQL condition, e.g.
     "label IN ('0', '1') AND text1 IS NOT NULL"; the DataFrame is bound as a

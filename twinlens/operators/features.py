@@ -8,6 +8,8 @@ get their own extra code at scoring time instead of failing.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.feature import VectorIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -71,15 +73,22 @@ def fill_cores(df: DataFrame) -> DataFrame:
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
-#: Partitions of training rows unless a caller asks for others.
-TRAINING_PARTITIONS = 16
+#: Training rows that one partition holds, and the least number of partitions.
+ROWS_PER_PARTITION = 50_000
+LEAST_PARTITIONS = 8
+
+
+def training_partitions(rows: int) -> int:
+    """Partitions for so many training rows: a few for small tables, ever more for large ones."""
+    return max(LEAST_PARTITIONS, math.ceil(rows / ROWS_PER_PARTITION))
 
 
-def spread(df: DataFrame, partitions: int = TRAINING_PARTITIONS) -> DataFrame:
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """Place training rows by their content: by hash in ``partitions``, sorted in each.
 
     Learners sample rows by partition and position, so only this makes a
-    fitted model independent of files, cores and earlier steps.  More rows need
-    more partitions, and another number of them gives another model.
+    fitted model independent of files, cores and earlier steps.  Unless a caller
+    asks for a number of partitions, the number of rows alone decides it.
     """
+    partitions = partitions or training_partitions(df.count())
     return df.repartition(partitions, *df.columns).sortWithinPartitions(*df.columns)

@@ -22,6 +22,10 @@ def label_counts(df: DataFrame, col: str) -> DataFrame:
 def fitted_labels(df: DataFrame, col: str) -> list[tuple[str, int]]:
     """Labels and counts in index order, as the fitted model keeps them."""
     rows = df.where(F.col(col).isNotNull()).groupBy(col).count().collect()
-    ordered = sorted(((r[0], r[1]) for r in rows), key=lambda t: (-t[1], t[0]))
-    return ordered
+    return in_index_order({r[0]: r[1] for r in rows})
+
+
+def in_index_order(rows: dict[str, int]) -> list[tuple[str, int]]:
+    """Labels and their rows, the most frequent first, ties by code points."""
+    return sorted(rows.items(), key=lambda t: (-t[1], t[0]))
 

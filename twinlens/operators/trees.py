@@ -8,12 +8,15 @@ back with Spark.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
     RandomForestClassifier,
 )
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -148,6 +151,55 @@ def node_table(spark: SparkSession, model) -> DataFrame:
     )
 
 
+def leaf_parts(spark: SparkSession, forest) -> tuple[float, list[np.ndarray]]:
+    """What each slot adds to a regression forest's score on the way to each leaf.
+
+    Returns the mean value of the roots and, for each tree, a matrix with one row
+    per leaf, left to right, and one column per slot.  A split adds the difference
+    between the chosen child's value and the node's own to the slot that it tests.
+    Only the model's nodes come to the driver.
+    """
+    columns = ("tree_id", "node_id", "left_child", "right_child", "prediction", "feature")
+    nodes = {(x.tree_id, x.node_id): x for x in raw_nodes(spark, forest).select(*columns).collect()}
+    width, count, roots, parts = forest.numFeatures, forest.getNumTrees, [], []
+    for tree in range(count):
+        leaves, ahead = [], [(nodes[tree, 0], np.zeros(width))]
+        roots.append(nodes[tree, 0].prediction)
+        while ahead:
+            node, added = ahead.pop()
+            if node.left_child < 0:
+                leaves.append(added / count)
+                continue
+            for child in (nodes[tree, node.right_child], nodes[tree, node.left_child]):
+                more = added.copy()
+                more[node.feature] += child.prediction - node.prediction
+                ahead.append((child, more))
+        parts.append(np.stack(leaves))
+    return float(np.mean(roots)), parts
+
+
+def score_contributions(spark: SparkSession, forest, rows: DataFrame) -> DataFrame:
+    """Score ``rows`` with a regression forest and add ``base`` and ``contributions``.
+
+    The base, the same for all rows, and the contributions, one per slot of the
+    feature vector, add up to the score.
+    """
+    base, parts = leaf_parts(spark, forest)
+
+    @F.pandas_udf("array<double>")
+    def added(leaves: pd.Series) -> pd.Series:
+        reached = np.stack(leaves.to_numpy()).astype(int) if len(leaves) else np.zeros((0, len(parts)), dtype=int)
+        return pd.Series(list(sum(part[reached[:, tree]] for tree, part in enumerate(parts))))
+
+    scored = forest.copy().setLeafCol("_leaves").transform(rows)
+    return scored.select(
+        *rows.columns,
+        F.col(forest.getPredictionCol()).alias("score"),
+        F.lit(base).alias("base"),
+        added(vector_to_array("_leaves")).alias("contributions"),
+    )
+
+
 def scores_by_round(model, rows: DataFrame, out: str = "scores") -> DataFrame:
     """Add ``out``: the boosted model's score after its first tree, after two, and so on."""
     columns, weighted = rows.columns, []

@@ -5,14 +5,16 @@ Word vectors come from Spark's ``Word2Vec`` with every word kept
 its known words' vectors divided by the number of all its tokens, unknown
 ones included; an empty text gives the zero vector.
 
-Training rows are placed by their content in a fixed number of partitions; each
-trains on its share and the partial models are averaged.  The vocabulary and
+Training rows are placed by their content in partitions whose number follows from
+the number of rows; each trains on its share and the partial models are averaged.  The vocabulary and
 the weight matrices live on the driver and are broadcast, so ``min_count`` is
 exposed for very large vocabularies.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.feature import Word2Vec, Word2VecModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -21,9 +23,17 @@ from pyspark.sql import functions as F
 from twinlens.operators.features import spread
 
 SEED = 42
-#: Partial models that are trained side by side and averaged in each iteration.
-#: One gives repeatable vectors; a large corpus needs more.
-PARTIAL_MODELS = 1
+#: Up to so many sentences train in one part.
+SENTENCES_OF_ONE_PART = 10_000
+
+
+def partial_models(sentences: int) -> int:
+    """How many partial models are trained side by side and averaged in each iteration.
+
+    It grows with the square root of the corpus, and so does the share of each:
+    many small shares would teach each model little, a few large ones take long.
+    """
+    return max(1, math.ceil(math.sqrt(sentences / SENTENCES_OF_ONE_PART)))
 
 
 def fit_word_vectors(
@@ -32,17 +42,20 @@ def fit_word_vectors(
     size: int,
     min_count: int = 0,
     window: int = 5,
-    num_partitions: int = PARTIAL_MODELS,
+    num_partitions: int | None = None,
     max_iter: int = 1,
     seed: int = SEED,
 ) -> Word2VecModel:
     """Train word vectors on ``num_partitions`` parts of the sentences.
 
-    Neither cores nor files decide how sentences are dealt.  With one part the
-    same rows always give the same vectors; with more, Spark's learner takes a
-    part's sentences in varying order, so vectors differ a little each time.
+    Unless it is given, the number of sentences decides it; cores and files never
+    do.  With one part the same rows always give the same vectors; with more,
+    Spark's learner takes a part's sentences in varying order, so vectors differ a
+    little each time.
     """
-    sentences = spread(df.select(tokens).where(F.col(tokens).isNotNull()), num_partitions)
+    sentences = df.select(tokens).where(F.col(tokens).isNotNull())
+    num_partitions = num_partitions or partial_models(sentences.count())
+    sentences = spread(sentences, num_partitions)
     w2v = Word2Vec(
         vectorSize=size,
         minCount=min_count,

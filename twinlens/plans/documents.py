@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from twinlens.functions.keys import key_hash
 from twinlens.functions.text import tokenize
 from twinlens.operators import cleaning
+from twinlens.operators.intervals import accuracy_intervals
 from twinlens.operators.labels import fitted_labels, label_counts
 from twinlens.operators.naive_bayes import NaiveBayesModel, hashed_counts, idf_table, prior_table, tfidf_rows
 from twinlens.operators.splitting import train_test
@@ -121,6 +122,25 @@ def document_model_reuse(spark: SparkSession, data_dir: str, saved: str | None =
     return NaiveBayesModel.load(spark, saved).predict(scoring_documents(spark, data_dir)).select("doc_id", "category")
 
 
+def update_document_model(spark: SparkSession, saved: str, docs: DataFrame, path: str) -> None:
+    """Add labelled documents with tokens to the model in ``saved``; save the result to the new folder ``path``."""
+    ensure_checkpoint_dir(spark)
+    NaiveBayesModel.load(spark, saved).updated(docs).save(path)
+
+
+def document_model_update(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Classify documents with a model that got its training documents in two batches.
+
+    The training side of the labelled documents comes first, the test side is added
+    to the saved model later.  ``root`` receives both models (first, updated).
+    """
+    root = root or fresh_dir(spark, "document-models")
+    first, later = train_test(training_documents(spark, data_dir), "doc_id")
+    fit_document_model(spark, first).save(f"{root}/first")
+    update_document_model(spark, f"{root}/first", later, f"{root}/updated")
+    return document_model_reuse(spark, data_dir, f"{root}/updated")
+
+
 def classify_documents_listed_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """As ``classify_documents``, decoding class indexes through ``label_list``."""
     model = fit_document_model(spark, training_documents(spark, data_dir))
@@ -156,6 +176,16 @@ def document_class_confusion(spark: SparkSession, data_dir: str, train_fraction:
     return holdout.groupBy("category", "predicted").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def document_accuracy_interval(spark: SparkSession, data_dir: str, train_fraction: float = 0.7) -> DataFrame:
+    """How far the classifier's holdout accuracy can be trusted, overall and for each true category.
+
+    See :func:`twinlens.operators.intervals.accuracy_intervals`.
+    """
+    holdout = classify_documents_holdout(spark, data_dir, train_fraction)
+    correct = F.coalesce(F.col("predicted") == F.col("category"), F.lit(False))
+    return accuracy_intervals(holdout.select("category", correct.alias("correct")), "category")
+
+
 def label_list_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted = document_label_index(spark, data_dir).select(
         F.col("idx").alias("position"), F.col("category").alias("fitted_label"), F.col("rows").alias("fitted_rows")

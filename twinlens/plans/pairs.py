@@ -5,6 +5,8 @@ word-vector corpus statistics.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from twinlens.operators import cleaning
 from twinlens.plans import sql_restatement as rsql
 from twinlens.operators.splitting import key_sides, with_side
 from twinlens.sources import csv as csv_io
-from twinlens.sources.tables import fresh_dir, read_table
+from twinlens.sources.tables import claim_dir, fresh_dir, read_table
 
 HOLDOUT_FRACTION = 0.7
 FOREST_HOLDOUT_FRACTION = 0.9
@@ -61,6 +63,43 @@ def pair_label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("side", "label", "rows", (F.col("rows") / F.sum("rows").over(per_side)).alias("share"))
 
 
+#: Names by position and one condition per column for each question table.
+QUESTION_RULES = {
+    "question_pairs": {
+        **{field: f"{field} IS NOT NULL" for field in cleaning.PAIR_FIELDS},
+        "label": "label IN ('0', '1')",
+    },
+    "pair_requests": {field: f"{field} IS NOT NULL" for field in cleaning.REQUEST_FIELDS},
+}
+
+
+def pair_cleaning_rules(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    names: dict[str, list[str]] | None = None,
+    rules: dict[str, dict[str, str]] | None = None,
+) -> DataFrame:
+    """Clean question tables by the caller's column names and SQL conditions.
+
+    ``names`` lists each table's columns by position, ``rules`` its conditions by
+    name; by default every column must be present and a label be '0' or '1'.  A row
+    is kept if all conditions of its table are true.  The new folder ``root`` gets
+    the kept rows of each table under its name.  Returns table_name, rule, failed
+    and failed_alone: rows that a rule drops, and those that no other would drop.
+    """
+    root, rules = root or fresh_dir(spark, "clean-questions"), rules or QUESTION_RULES
+    claim_dir(spark, root)
+    reports = []
+    for table, conditions in rules.items():
+        listed = (names or {}).get(table) or list(QUESTION_RULES[table])
+        rows = cleaning.name_columns(read_table(spark, data_dir, table), listed)
+        kept = cleaning.clean_with_sql(rows, " AND ".join(f"({x})" for x in conditions.values()))
+        kept.write.mode("errorifexists").parquet(f"{root}/{table}")
+        reports.append(cleaning.rule_failures(rows, conditions).select(F.lit(table).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, reports)
+
+
 def majority_class_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy of always predicting the training side's majority label."""
     sided = with_side(clean_labelled_pairs(spark, data_dir), "id", HOLDOUT_FRACTION)

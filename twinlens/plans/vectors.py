@@ -318,6 +318,14 @@ def vector_forest_slot_importance(spark: SparkSession, data_dir: str) -> DataFra
     return spark.createDataFrame([(i, float(share)) for i, share in enumerate(shares)], "slot int, importance double")
 
 
+def vector_score_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much did each element of a scored line's vectors raise or lower its score?"""
+    model, width = fit_vector_forest(spark, data_dir)
+    indexer, forest = model.stages
+    lines = indexer.transform(scoring_rows(spark, data_dir, "vector_score_lines", SCORE_LINES, width))
+    return trees.score_contributions(spark, forest, lines).select("line_id", "id", "score", "base", "contributions")
+
+
 def checked_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """(vec_id, embedding, reason): why an embedding can't stand in a pair, null if it can.
 
