@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from base64 import b64decode
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -24,10 +25,8 @@ from twinlens.sources.storage import stored
 from twinlens.llm.text_hashing import Words, byte_class, hashed_words, running
 from twinlens.sources.tables import read_table
 
-#: The most documents of each language that are learned from, and the most different words of them.
-TRAINING_ROWS, TRAINING_WORDS = 8_000, 100_000
-#: The longest pieces that are used, in bytes.
-LONGEST = 6
+#: About so many documents of each language are learned from.
+TRAINING_ROWS = 8_000
 PASSES, SMOOTHING = 4, 0.1
 #: Words whose likelihoods a task remembers.
 REMEMBERED = 1_000_000
@@ -37,100 +36,97 @@ WORD_BYTES = byte_class((97, 122), (128, 255))
 UNKNOWN = "und"
 
 
-class PieceModel(NamedTuple):
-    """Sorted hashes of pieces, and their chances in each language (a column each).
+class Vocabulary(NamedTuple):
+    """Sorted hashes of pieces, and the lengths in bytes that pieces have."""
+
+    names: np.ndarray
+    sizes: list[int]
 
-    The last row of ``chances``, for what is no piece, is zero.
-    """
+
+class PieceModel(NamedTuple):
+    """How common languages are, and the chances of pieces in each (a column each)."""
 
     languages: list[str]
     prior: np.ndarray
-    pieces: np.ndarray
+    pieces: Vocabulary
     chances: np.ndarray
 
 
-class Cuts(NamedTuple):
-    """The last pieces that can end at one byte of some words: numbers and shares."""
+class Cut(NamedTuple):
+    """Pieces of one size that can end at one byte of some words, and their shares of all ways to get there."""
 
-    pieces: list[np.ndarray]
-    shares: list[np.ndarray]
+    size: int
+    words: np.ndarray
+    pieces: np.ndarray
+    shares: np.ndarray
 
 
-def vocabulary(ranks: bytes) -> np.ndarray:
-    """Hashes of the pieces of a rank file that can be in words, and of all single bytes."""
+def vocabulary(ranks: bytes) -> Vocabulary:
+    """The pieces of a rank file that can be in words, and all single bytes."""
     pieces = {b64decode(line.split()[0]) for line in ranks.splitlines() if line.strip()}
-    pieces = {x for x in pieces if len(x) <= LONGEST and WORD_BYTES[list(x)].all()}
-    pieces |= {bytes([x]) for x in np.flatnonzero(WORD_BYTES)}
-    return np.unique(np.concatenate([x.hashes for x in hashed_words(as_text(list(pieces)), WORD_BYTES)]))
+    pieces = {x for x in pieces if WORD_BYTES[list(x)].all()} | {bytes([x]) for x in np.flatnonzero(WORD_BYTES)}
+    names = [x.hashes for x in hashed_words(as_text(pa.array(pieces, pa.large_binary())), WORD_BYTES)]
+    return Vocabulary(np.unique(np.concatenate(names)), sorted({len(x) for x in pieces}))
 
 
-def as_text(words: list[bytes]) -> pa.Array:
-    return pa.array(words, pa.large_binary()).view(pa.large_string())
+def as_text(words: pa.Array) -> pa.Array:
+    return words.cast(pa.large_binary()).view(pa.large_string())
 
 
-def likelihoods(words: Words, chosen: np.ndarray, model: PieceModel, cuts: list[Cuts] | None = None) -> np.ndarray:
+def likelihoods(words: Words, chosen: np.ndarray, model: PieceModel, cuts: list[list[Cut]] | None = None) -> np.ndarray:
     """The logarithm of each chosen word's chance in each language, over all ways to cut it.
 
-    ``chosen`` must be sorted by length, longest first.  The pass keeps, for
-    the last few bytes, how likely all that ends there is in relation to the
-    current byte, so long words do not underflow.  ``cuts`` collects, for each
-    byte, how much each last piece adds.
+    ``chosen`` must be sorted by length, longest first.  The pass keeps, for as
+    many bytes as the longest piece has, how likely all that ends there is in
+    relation to the current byte, so long words do not underflow.  ``cuts``
+    collects, for each byte, how much each last piece adds.
     """
+    names, sizes = model.pieces
     begins, lengths = words.begins[chosen], (words.ends - words.begins)[chosen]
     total = np.zeros((len(chosen), len(model.languages)))
-    before = np.zeros((LONGEST, *total.shape))
-    before[0] = 1.0
+    before = [np.ones_like(total)]
     for end in range(1, int(lengths.max(initial=0)) + 1):
         some = int(np.searchsorted(-lengths, -end, side="right"))
-        numbers, parts = [], []
-        for size in range(1, min(LONGEST, end) + 1):
-            stop = begins[:some] + end
+        stop, here, last = begins[:some] + end, np.zeros((some, total.shape[1])), []
+        for size in sizes[: bisect_right(sizes, end)]:
             name = words.part(stop - size, stop)
-            number = np.minimum(np.searchsorted(model.pieces, name), len(model.pieces) - 1)
-            number = np.where(model.pieces[number] == name, number, len(model.pieces))
-            numbers.append(number)
-            parts.append(before[size - 1, :some] * model.chances[number])
-        here = sum(parts)
+            number = np.minimum(np.searchsorted(names, name), len(names) - 1)
+            rows = np.flatnonzero(names[number] == name)
+            part = before[size - 1][rows] * model.chances[number[rows]]
+            here[rows] += part
+            last.append(Cut(size, rows, number[rows], part))
         total[:some] += np.log(here)
-        before = before[:, :some]
-        before[1:] = before[:-1] / here
-        before[0] = 1.0
+        before = [np.ones_like(here), *(x[:some] / here for x in before[: sizes[-1] - 1])]
         if cuts is not None:
-            cuts.append(Cuts(numbers, [x / here for x in parts]))
+            cuts.append([x._replace(shares=x.shares / here[x.words]) for x in last])
     return total
 
 
-def fit_pieces(words: list[bytes], counts: np.ndarray, languages: list[str], prior: np.ndarray, pieces: np.ndarray) -> PieceModel:
-    """Learn chances from distinct words and their ``counts`` in each language."""
-    chances = np.full((len(pieces) + 1, len(languages)), 1.0 / len(pieces))
-    chances[-1] = 0
-    model = PieceModel(languages, prior, pieces, chances)
-    lengths = np.array([len(x) for x in words], dtype=np.int64)
-    order = np.argsort(-lengths, kind="stable")
-    text = next(hashed_words(as_text([words[x] for x in order]), WORD_BYTES, size=1 << 40)) if words else None
-    for _ in range(PASSES if words else 0):
-        cuts: list[Cuts] = []
-        likelihoods(text, np.arange(len(words)), model, cuts)
-        # From the last byte back: how likely is a cut here, and which piece ends there?
-        reached = [np.zeros((len(words), len(languages))) for _ in range(len(cuts) + 1)]
-        expected = np.full_like(chances, SMOOTHING)
-        for end in range(len(cuts), 0, -1):
-            reached[end][lengths[order] == end] = counts[order][lengths[order] == end]
-            for size, (number, share) in enumerate(zip(*cuts[end - 1], strict=True), 1):
-                used = reached[end][: len(number)] * share
-                for language in range(len(languages)):
-                    expected[:, language] += np.bincount(number, used[:, language], len(expected))
-                reached[end - size][: len(number)] += used
-        expected[-1] = 0
-        model = model._replace(chances=expected / expected.sum(axis=0))
-    return model
+def expected_pieces(words: Words, chosen: np.ndarray, counts: np.ndarray, model: PieceModel) -> np.ndarray:
+    """How often each piece is expected in the chosen words, of which there are ``counts``.
+
+    ``chosen`` must be sorted by length, longest first; ``model`` has one language.
+    """
+    cuts: list[list[Cut]] = []
+    likelihoods(words, chosen, model, cuts)
+    lengths = (words.ends - words.begins)[chosen]
+    # From the last byte back: how often is a cut here, and which piece ends there?
+    some = np.searchsorted(-lengths, -np.arange(len(cuts) + 1), side="right")
+    reached = [np.where(lengths[:x] == end, counts[:x], 0.0) for end, x in enumerate(some)]
+    expected = np.zeros(len(model.chances))
+    for end in range(len(cuts), 0, -1):
+        for size, rows, pieces, shares in cuts[end - 1]:
+            used = reached[end][rows] * shares[:, 0]
+            expected += np.bincount(pieces, used, len(expected))
+            reached[end - size][rows] += used
+    return expected
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        languages, codes = np.unique(batch.column(0).to_numpy(zero_copy_only=False).astype(str), return_inverse=True)
+        languages = batch.column(0).to_numpy(zero_copy_only=False)
         for words in hashed_words(batch.column(1), WORD_BYTES):
-            code = np.repeat(codes[words.first : words.last], np.diff(words.bounds))
+            code = np.repeat(languages[words.first : words.last], np.diff(words.bounds))
             order = np.lexsort((words.hashes, code))
             new = np.ones(len(order), dtype=bool)
             new[1:] = (np.diff(code[order]) != 0) | (words.hashes[order][1:] != words.hashes[order][:-1])
@@ -139,38 +135,63 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = words.text.tobytes()
             found = [text[a:b] for a, b in zip(words.begins[first].tolist(), words.ends[first].tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(languages[code[first]].tolist(), pa.string()), pa.array(found, pa.binary()), pa.array(counts)],
-                names=["lang", "word", "count"],
+                [pa.array(code[first]), pa.array(found, pa.binary()), pa.array(counts)],
+                names=["language", "word", "count"],
             )
 
 
-def learn_languages(docs: DataFrame, pieces: np.ndarray, rows: int = TRAINING_ROWS, most: int = TRAINING_WORDS) -> PieceModel:
+def _expected(batches: Iterator[pa.RecordBatch], model: PieceModel) -> Iterator[pa.RecordBatch]:
+    expected = np.zeros(model.chances.shape)
+    for batch in batches:
+        languages, counts = (batch.column(x).to_numpy(zero_copy_only=False) for x in ("language", "count"))
+        for words in hashed_words(as_text(batch.column("word")), WORD_BYTES):
+            order = np.argsort(words.begins - words.ends, kind="stable")
+            language, count = languages[words.first : words.last][order], counts[words.first : words.last][order]
+            for one in np.unique(language):
+                own = model._replace(languages=model.languages[one : one + 1], chances=model.chances[:, one : one + 1])
+                expected[:, one] += expected_pieces(words, order[language == one], count[language == one], own)
+    pieces, languages = np.nonzero(expected)
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(pieces), pa.array(languages), pa.array(expected[pieces, languages])], names=["piece", "language", "expected"]
+    )
+
+
+def learn_languages(docs: DataFrame, pieces: Vocabulary, rows: int = TRAINING_ROWS) -> PieceModel:
     """Learn from documents that are not held out and whose lang is known.
 
     About ``rows`` documents of each language are chosen by a hash of doc_id, or
-    all if there are fewer; their ``most`` most frequent words are used.  Each
-    language is learned by itself, so a common one takes nothing from a rare one.
+    all if there are fewer, and all their words are used.  Tasks add up how often
+    each piece is expected; only these sums, whose number the vocabulary bounds,
+    come together.  A common language takes nothing from a rare one.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out(F.col("doc_id")))
     sizes = {x["lang"]: x["count"] for x in known.groupBy("lang").count().collect()}
+    languages = sorted(sizes)
+    prior = np.array([sizes[x] for x in languages], dtype=np.float64) / max(sum(sizes.values()), 1)
+    model = PieceModel(languages, prior, pieces, np.full((len(pieces.names), len(languages)), 1.0 / len(pieces.names)))
+    if not languages:
+        return model
     bounds = docs.sparkSession.createDataFrame(
-        [(x, int(min(1.0, rows / size) * (1 << 30))) for x, size in sizes.items()], "lang string, bound long"
+        [(x, n, int(min(1.0, rows / sizes[x]) * (1 << 30))) for n, x in enumerate(languages)], "lang string, language int, bound long"
     )
     chosen = known.join(F.broadcast(bounds), "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.col("bound"))
     counted = stored(
-        chosen.select("lang", "text")
-        .mapInArrow(_counted, "lang string, word binary, count long")
-        .groupBy("lang", "word").agg(F.sum("count").alias("count")),
+        chosen.select("language", "text")
+        .mapInArrow(_counted, "language int, word binary, count long")
+        .groupBy("language", "word").agg(F.sum("count").alias("count"))
+        .sortWithinPartitions("language"),
         "language-words",
     )
-    languages = sorted(sizes)
-    chances = np.zeros((len(pieces) + 1, len(languages)))
-    for n, language in enumerate(languages):
-        own = counted.where(F.col("lang") == language).orderBy(F.desc("count"), "word").limit(most).collect()
-        counts = np.array([[x["count"]] for x in own], dtype=np.float64)
-        chances[:, n] = fit_pieces([bytes(x["word"]) for x in own], counts, [language], np.ones(1), pieces).chances[:, 0]
-    prior = np.array([sizes[x] for x in languages], dtype=np.float64) / max(sum(sizes.values()), 1)
-    return PieceModel(languages, prior, pieces, chances)
+    for _ in range(PASSES):
+        sums = (
+            counted.mapInArrow(partial(_expected, model=model), "piece long, language long, expected double")
+            .groupBy("piece", "language").agg(F.sum("expected").alias("expected"))
+            .toArrow()
+        )
+        expected = np.full_like(model.chances, SMOOTHING)
+        expected[sums["piece"].to_numpy(), sums["language"].to_numpy()] += sums["expected"].to_numpy()
+        model = model._replace(chances=expected / expected.sum(axis=0))
+    return model
 
 
 def _predict(batches: Iterator[pa.RecordBatch], model: PieceModel) -> Iterator[pa.RecordBatch]:
