@@ -168,6 +168,17 @@ def test_shards_cut_only_groups_that_fit_nowhere(spark):
     assert own[-1] == 6 and (own.drop(-1) == 1).all()
 
 
+def test_groups_move_to_the_shard_of_most_members(spark):
+    rows = spark.range(8000).selectExpr("monotonically_increasing_id() as row", "id")
+    shards = balanced_shards(rows, rows.where("id < 2400").selectExpr("row", "id div 3 as hub"), 8)
+    begun = rows.where("id < 2400").selectExpr("row", "id div 3 as hub", "int(pmod(xxhash64(row), 8)) as first")
+    found = begun.join(shards, "row").toPandas()
+    majority = found.groupby("hub")["first"].agg(lambda x: x.mode()[0] if x.nunique() < 3 else -1)
+    moved = found.groupby("hub")["shard"].agg(["nunique", "first"])
+    assert (moved["nunique"] == 1).all()
+    assert (moved["first"] == majority)[majority >= 0].mean() > 0.8
+
+
 def test_shards_keep_chains_of_links_together(spark):
     rows = spark.range(1200).selectExpr("monotonically_increasing_id() as row", "id")
     chains = rows.where("id < 600").selectExpr("row", "explode(array(id, if(id % 6 = 5, id, id + 1))) as hub").distinct()

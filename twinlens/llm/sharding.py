@@ -2,10 +2,16 @@
 
 Links are given through hubs, such as a common text: all documents of a hub are
 neighbours, and documents that hubs join, directly or through others, make a
-group.  Groups are dealt to the shards whole, largest first, by nothing but
-their sizes.  Only a group that is larger than the room in every shard is cut,
-and each cut fills a shard, so there are fewer cuts than shards.  Documents
-without links fill the shards up to the row.
+group.  Every document begins in a shard given by a hash.  In each pass, the
+documents of a group move to the shard that most of them are in, as long as
+that shard has places left for groups of their size; those that are refused ask
+for their next shard in the next pass.  What is still refused after the last
+pass takes the places that are left.
+
+The places are set beforehand, from nothing but the sizes of all groups, largest
+first.  Only a group that is larger than the room in every shard is cut, and each
+cut fills a shard, so there are fewer cuts than shards.  Documents without links
+fill the shards up to the row.
 
 Where many hubs join more documents than a shard holds, label propagation
 first finds neighbourhoods in them: in each pass a document takes the label that
@@ -14,7 +20,9 @@ most of its neighbours have, and no label is given to more than fit in a shard.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -46,33 +54,36 @@ def numbered(rows: DataFrame, number: str, *groups: str) -> DataFrame:
     )
 
 
-def dealt_groups(
-    sizes: dict[int, int], room: list[int]
-) -> tuple[list[tuple[int, list[int], list[int], int]], list[tuple[int, int]], list[int]]:
-    """Choose shards for groups, of which ``sizes`` gives the number for each size.
+class Places(NamedTuple):
+    """Where there is room for groups of one size: shards, how many groups each takes, and how many larger groups are cut."""
+
+    size: int
+    groups: dict[int, int]
+    cuts: int
+
+
+def planned_places(sizes: dict[int, int], room: list[int]) -> tuple[list[Places], list[tuple[int, int]], list[int]]:
+    """Plan places for groups, of which ``sizes`` gives the number for each size.
 
     ``room`` is how many rows each shard takes.  Returns
 
-    * for each size the shards that take whole groups, with how many groups
-      they and those before them take, and how many larger groups are cut;
+    * for each size the places for whole groups;
     * pieces of shards (rows, shard) for the groups that fit nowhere, one after
       the other, and then for all rows without a group;
     * where the pieces of each of these groups begin, and those of the others.
     """
     room = list(room)
-    runs, pieces, begins, begin = [], [], [], 0
+    places, pieces, begins, begin = [], [], [], 0
     for size in sorted(sizes, reverse=True):
-        left, ends, shards = sizes[size], [], []
-        runs.append((size, ends, shards, len(begins)))
+        left, groups = sizes[size], dict.fromkeys(range(len(room)), 0)
+        places.append(Places(size, groups, len(begins)))
         while left and (fits := [x for x in sorted(range(len(room)), key=lambda x: -room[x]) if room[x] >= size]):
             share = -(-left // len(fits))
             for shard in fits:
                 taken = min(left, share, room[shard] // size)
-                if taken:
-                    room[shard] -= taken * size
-                    left -= taken
-                    ends.append(sizes[size] - left)
-                    shards.append(shard)
+                room[shard] -= taken * size
+                left -= taken
+                groups[shard] += taken
         for _ in range(left):
             begins.append(begin)
             begin += size
@@ -83,7 +94,37 @@ def dealt_groups(
                 room[shard] -= taken
                 rows -= taken
                 pieces.append((taken, shard))
-    return runs, pieces + [(x, shard) for shard, x in enumerate(room)], [*begins, begin]
+    return places, pieces + [(x, shard) for shard, x in enumerate(room)], [*begins, begin]
+
+
+def _moved(groups: DataFrame, places: list[Places], passes: int) -> DataFrame:
+    """Move groups to the first of their ``wishes`` that has a place, then the refused to any place.
+
+    ``groups`` has row, group, size and wishes.  Returns group, shard and cut:
+    a group without a place has no shard, and cut is its number among those.
+    """
+    spark, settled = groups.sparkSession, []
+    for _ in range(passes):
+        free = [(x.size, [s for s, n in x.groups.items() if n], [n for n in x.groups.values() if n]) for x in places]
+        free = spark.createDataFrame(free, "size long, free array<int>, rooms array<long>")
+        asking = groups.join(free, "size").withColumn("shard", F.expr("coalesce(get(filter(wishes, x -> array_contains(free, x)), 0), -1)"))
+        room = F.expr("coalesce(get(rooms, cast(array_position(free, shard) as int) - 1), 0)")
+        asked = numbered(asking, "number", "size", "shard").withColumn("moves", F.col("number") < room)
+        asked = stored(asked.select("row", "group", "size", "wishes", "shard", "moves"), "moves")
+        taken = {(x["size"], x["shard"]): x["count"] for x in asked.where("moves").groupBy("size", "shard").count().collect()}
+        if not taken:
+            break
+        places = [x._replace(groups={s: n - taken.get((x.size, s), 0) for s, n in x.groups.items()}) for x in places]
+        settled.append(asked.where("moves").select("group", "shard", F.lit(None).cast("long").alias("cut")))
+        groups = asked.where("not moves").drop("shard", "moves")
+    left = [(x.size, list(accumulate(x.groups.values())), list(x.groups), x.cuts) for x in places]
+    left = spark.createDataFrame(left, "size long, ends array<long>, shards array<int>, cuts long")
+    rest = numbered(groups, "number", "size").join(left, "size").select(
+        "group",
+        F.expr("get(shards, size(filter(ends, x -> x <= number)))").alias("shard"),
+        F.expr("cuts + number - coalesce(array_max(ends), 0)").alias("cut"),
+    )
+    return reduce(DataFrame.unionAll, settled, rest)
 
 
 def _neighbourhoods(links: DataFrame, labels: int, most: int, passes: int) -> DataFrame:
@@ -144,17 +185,19 @@ def balanced_shards(rows: DataFrame, links: DataFrame, shards: int, passes: int
     quota = [total // shards + (x < total % shards) for x in range(shards)]
     links = stored(links.join(links.groupBy("hub").count().where("count > 1").select("hub"), "hub"), "shard-links")
     grouped = stored(_grouped(links, shards, max(quota), passes), "groups")
-    sizes = stored(
-        grouped.groupBy("group").agg(F.count("*").alias("size")).withColumn("row", F.monotonically_increasing_id()), "sizes"
-    )
-    runs, pieces, begins = dealt_groups({x["size"]: x["count"] for x in sizes.groupBy("size").count().collect()}, quota)
-    runs = rows.sparkSession.createDataFrame(runs, "size long, ends array<long>, shards array<int>, cuts long")
-    places = numbered(sizes, "number", "size").join(runs, "size").select(
-        "group",
-        F.expr("get(shards, size(filter(ends, x -> x <= number)))").alias("shard"),
-        F.expr("cuts + number - coalesce(array_max(ends), 0)").alias("cut"),
+    votes = grouped.groupBy("group", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int").alias("shard")).count()
+    groups = stored(
+        votes.groupBy("group")
+        .agg(
+            F.sum("count").alias("size"),
+            F.sort_array(F.collect_list(F.struct("count", F.xxhash64("group", "shard"), "shard")), asc=False)["shard"].alias("wishes"),
+        )
+        .withColumn("row", F.monotonically_increasing_id()),
+        "sizes",
     )
-    dealt = stored(grouped.join(places, "group").select("row", "shard", "cut"), "dealt")
+    sizes = {x["size"]: x["count"] for x in groups.groupBy("size").count().collect()}
+    places, pieces, begins = planned_places(sizes, quota)
+    dealt = stored(grouped.join(_moved(groups, places, passes), "group").select("row", "shard", "cut"), "dealt")
 
     others = rows.select("row").join(dealt, "row", "left_anti").withColumn("cut", F.lit(len(begins) - 1).cast("long"))
     left = numbered(dealt.where("shard is null").select("row", "cut").unionAll(others), "number", "cut")
