@@ -12,7 +12,6 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.ml.feature import Word2VecModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +23,7 @@ from twinlens.operators import cleaning, trees
 from twinlens.operators.splitting import train_test
 from twinlens.operators.text_pair_models import PairFeatureSettings, fit_pair_pipeline, learner_of
 from twinlens.operators.vector_lines import SCORE_SHORT, TRAIN_SHORT
-from twinlens.operators.word_vectors import embedder, fit_word_vectors, word_table
+from twinlens.operators.word_vectors import embed, fit_word_vectors, word_table
 from twinlens.plans.pairs import preprocessed_corpus
 from twinlens.sources.lines import store_predictions
 from twinlens.sources.models import load_word_vectors, save_model
@@ -245,8 +244,7 @@ def embed_pairs(pairs: DataFrame, model: Word2VecModel) -> DataFrame:
     tokens = pairs.select(
         *kept, remove_stop_words(tokenize("text1")).alias("tokens1"), remove_stop_words(tokenize("text2")).alias("tokens2")
     )
-    embedded = embedder(model, "tokens2", "v2").transform(embedder(model, "tokens1", "v1").transform(tokens))
-    return embedded.select(*kept, vector_to_array("v1").alias("vec1"), vector_to_array("v2").alias("vec2"))
+    return embed(tokens, {"tokens1": "vec1", "tokens2": "vec2"}, model)
 
 
 def _embed_clean_pairs(spark: SparkSession, data_dir: str, model: Word2VecModel) -> DataFrame:
