@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import duckdb
 import pytest
 
 from tests.comparing import assert_same_rows, duckdb_rows
@@ -26,6 +27,33 @@ def test_job_equals_its_sql(spark, name, job, sql):
     assert_same_rows(rows, duckdb_rows(data_dir(name), sql, found.columns), digits=8)
 
 
+def test_conflicts_with_other_labels(spark, tmp_path):
+    # Made-up pairs: 1-2-3 are linked by labels, 4 has the words of 3, 9 the words of 10.
+    rows = [
+        ("a", "1", "2", "one", "two", "1"), ("b", "3", "2", "three x", "two", "1"), ("c", "4", "1", "Three  X", "one", "0"),
+        ("c", "4", "1", "Three  X", "one", "0"), ("d", "5", "1", "five", "one", "0"), ("e", "5", "5", " ", "five", "0"),
+        ("f", "10", "9", "ten", "nine", "0"), ("g", "9", "10", "TEN", "other", "0"), ("h", "7", "8", " ", " ", "0"),
+        ("i", "6", "6", " ", " ", "0"), ("j", None, "6", "five", " ", "0"), ("k", "5", "1", "five", "one", "2"),
+    ]
+    schema = "id string, qid1 string, qid2 string, text1 string, text2 string, label string"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/question_pairs.parquet")
+    found = questions.pair_label_conflicts(spark, str(tmp_path))
+    listed = sorted((x.id, x.group_id) for x in found.collect())
+    assert listed == [("c", "1"), ("c", "1"), ("e", "5"), ("f", "10"), ("g", "10"), ("i", "6")]
+    pairs = f"'{tmp_path}/question_pairs.parquet/*.parquet'"
+    with duckdb.connect() as db:
+        db.execute(f"CREATE VIEW question_pairs AS SELECT * FROM read_parquet({pairs})")
+        wanted = db.execute(f"SELECT {', '.join(found.columns)} FROM ({questions.PAIR_LABEL_CONFLICTS_SQL})").fetchall()
+    assert_same_rows([tuple(x) for x in found.collect()], wanted)
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_conflicts_equal_their_sql(spark, name):
+    found = questions.pair_label_conflicts(spark, data_dir(name))
+    wanted = duckdb_rows(data_dir(name), questions.PAIR_LABEL_CONFLICTS_SQL, found.columns)
+    assert_same_rows([tuple(x) for x in found.collect()], wanted)
+
+
 def test_a_long_chain_is_one_group(spark):
     links = spark.range(1000).selectExpr("string(id) as a", "string(id + 1) as b")
     found = connected_components(links.unionAll(links.selectExpr("b", "a"))).collect()

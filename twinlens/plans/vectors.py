@@ -22,7 +22,7 @@ from twinlens.operators.features import (
     spread,
     unseen_category_values,
 )
-from twinlens.operators.splits import best_gini_split
+from twinlens.operators.splits import best_gini_split, running_counts
 from twinlens.operators.splitting import train_test
 from twinlens.plans import sql_restatement as rsql
 from twinlens.operators.vector_lines import (
@@ -38,6 +38,7 @@ from twinlens.operators.vector_lines import (
 )
 from twinlens.sources.lines import prediction_line, store_predictions, write_prediction_lines
 from twinlens.sources.models import save_model
+from twinlens.sources.storage import stored
 from twinlens.sources.tables import ensure_checkpoint_dir, fresh_dir, read_table
 
 FOREST_TREES = 300
@@ -223,6 +224,41 @@ def scoring_rows(spark: SparkSession, data_dir: str, table: str, layout: LineLay
     )
 
 
+def input_drift(trained: DataFrame, scored: DataFrame) -> DataFrame:
+    """How far the values of each slot differ between two tables of ``features`` arrays.
+
+    ``distance`` is the largest difference between the shares of values up to any
+    number, ``outside_share`` the share of scored values beyond all trained ones.
+    Both are exact, and null if nothing is scored; nothing trained gives no rows.
+    """
+    sides = [x.select(F.posexplode("features").alias("slot", "value"), F.lit(n).alias("side")) for n, x in enumerate((trained, scored))]
+    cells = sides[0].unionAll(sides[1]).groupBy("slot", "value").agg(F.count_if(F.col("side") == 0).alias("trained"), F.count_if(F.col("side") == 1).alias("scored"))
+    cells = stored(cells, "slot-values")
+    totals = cells.groupBy("slot").agg(F.sum("trained").alias("all_trained"), F.sum("scored").alias("all_scored"))
+    beyond = F.expr("trained = 0 and cum_trained in (0, all_trained)")
+    # One row for each slot: as many as two vectors have elements.
+    return (
+        running_counts(cells, "slot", "value", ("trained", "scored"))
+        .join(F.broadcast(totals.where("all_trained > 0")), "slot")
+        .groupBy("slot")
+        .agg(
+            F.max(F.abs(F.col("cum_trained") / F.col("all_trained") - F.try_divide("cum_scored", "all_scored"))).alias("distance"),
+            F.try_divide(F.sum(F.when(beyond, F.col("scored")).otherwise(0)), F.max("all_scored")).alias("outside_share"),
+        )
+    )
+
+
+def vector_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the lines to score with those that the forest learns from, element by element.
+
+    A large distance or outside_share marks an element whose values the model
+    hardly knows.  One row per slot.
+    """
+    trained, width = training_rows(spark, data_dir, "vector_train_lines", TRAIN_LINES)
+    scored = accepted_lines(_lines(spark, data_dir, "vector_score_lines"), SCORE_LINES, width)
+    return input_drift(trained, scored.select(pair_features("vec1", "vec2").alias("features")))
+
+
 def _quarantine(spark: SparkSession, data_dir: str, table: str, layout: LineLayout, width: int, out: str) -> None:
     rejects = classify_lines(_lines(spark, data_dir, table), layout, width).where(
         F.col("status") == "rejected"
