@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from twinlens.functions.text import remove_stop_words, tokenize
-from twinlens.operators.splits import best_gini_split
+from twinlens.operators.splits import best_gini_split, running_counts
 from twinlens.plans import pairs, text_pairs, vectors
 from twinlens.sources.tables import fresh_dir
 
@@ -66,6 +66,15 @@ def test_equal_gains_go_to_the_lower_slot(spark):
     assert best.gain == pytest.approx(0.5 - 0.7 * (1 - (5 / 7) ** 2 - (2 / 7) ** 2))
 
 
+def test_running_counts_use_the_same_ranges_throughout(spark):
+    cells = spark.range(0, 100_000, 1, 7).selectExpr("id % 2 AS slot", "double(id) AS value", "1L AS n")
+    found = running_counts(cells, "slot", "value", ("n",))
+    # Computed twice, quantiles of large tables differ, and so would the ranges.
+    assert "percentile_approx" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert found.where("cum_n <> floor(value / 2) + 1 OR next_value <> value + 2").isEmpty()
+    assert found.where("next_value IS NULL").count() == 2
+
+
 def test_slot_importances_sum_to_one(spark):
     folder = data_dir("sf0.01")
     rows = vectors.vector_forest_slot_importance(spark, folder).collect()

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from twinlens.sources.storage import stored
+
 RANGES_PER_SLOT = 64
 
 
@@ -26,8 +28,10 @@ def running_counts(
     ``cells`` must have one row per (group, order) value.
     """
     probs = [i / ranges for i in range(1, ranges)]
-    cuts = cells.groupBy(group).agg(F.percentile_approx(order, probs, 10000).alias("_cuts"))
-    # One row per group with ``ranges - 1`` cut points: small, so broadcast.
+    # Quantiles can come out differently when they are computed again, but both uses
+    # below need the same ranges.  So they are stored: ``ranges - 1`` cut points for each
+    # group, which is small enough to broadcast.
+    cuts = stored(cells.groupBy(group).agg(F.percentile_approx(order, probs, 10000).alias("_cuts")), "range-cuts")
     bucketed = cells.join(F.broadcast(cuts), group).withColumn(
         "_range", F.size(F.filter(F.col("_cuts"), lambda c: c < F.col(order)))
     ).drop("_cuts")
