@@ -3,6 +3,8 @@ predictions, saved models score identically, embeddings are reproducible."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from twinlens.operators import trees
 from twinlens.operators.features import as_vector
+from twinlens.operators.text_pair_models import PairFeatureSettings, fit_pair_pipeline
 from twinlens.plans import text_pairs, vectors
 from twinlens.sources.tables import ensure_checkpoint_dir, read_table
 
@@ -142,3 +145,20 @@ def test_added_reports_add_up(spark):
     holdout = text_pairs.pair_forest_score_holdout(spark, folder).first()
     assert sum(r.rows for r in bins) == holdout.test_rows
     assert all(0 <= r["bin"] <= 9 and 0.0 <= r.duplicate_rate <= 1.0 for r in bins)
+
+
+def test_pairs_are_kept_as_tokens_between_passes(spark):
+    kept = []
+
+    class Watched:
+        """A learner that notes which columns are kept while it trains."""
+
+        def fit(self, rows):
+            cached = rows._jdf.queryExecution().withCachedData().toString()
+            kept.extend(re.findall(r"InMemoryRelation \[([^\]]*)\]", cached))
+            return trees.tree_classifier(features="indexed").fit(rows)
+
+    pairs = [("red cat", "the red cat", 1.0), ("red cat", "a dog", 0.0)] * 5
+    train = spark.createDataFrame(pairs, "text1 string, text2 string, y double")
+    fit_pair_pipeline(train, PairFeatureSettings(width=3, max_categories=4), Watched())
+    assert [re.sub(r"#\d+", "", x) for x in kept] == ["tokens1, tokens2, y"]
