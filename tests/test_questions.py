@@ -47,6 +47,22 @@ def test_conflicts_with_other_labels(spark, tmp_path):
     assert_same_rows([tuple(x) for x in found.collect()], wanted)
 
 
+def test_only_words_of_several_questions_make_links(spark, tmp_path, monkeypatch):
+    # Made-up pairs: only 1 and 4 have the same words.
+    rows = [("a", "1", "2", "one", "two", "0"), ("b", "3", "4", "three", " One", "0"), ("c", "1", "4", "one", "ONE", "0")]
+    schema = "id string, qid1 string, qid2 string, text1 string, text2 string, label string"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/question_pairs.parquet")
+    linked = []
+
+    def watched(links):
+        linked.extend(tuple(x) for x in links.where("a <> b").distinct().collect())
+        return connected_components(links)
+
+    monkeypatch.setattr(questions, "connected_components", watched)
+    assert [x.id for x in questions.pair_label_conflicts(spark, str(tmp_path)).collect()] == ["c"]
+    assert linked == [("4", "1")]
+
+
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
 def test_conflicts_equal_their_sql(spark, name):
     found = questions.pair_label_conflicts(spark, data_dir(name))
