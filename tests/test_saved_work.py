@@ -67,6 +67,9 @@ def test_vector_files_list_what_they_cannot_carry(spark, tmp_path):
     spark.createDataFrame([(1, "red cat sat")], "line_id long, line string").write.parquet(f"{tmp_path}/data/corpus_lines.parquet")
     lines = text_pairs.pair_vector_files(spark, f"{tmp_path}/data", f"{tmp_path}/files")
     assert rows(lines.select("file", "id")) == [("score", "1"), ("score", "4"), ("score", "5"), ("train", "1")]
+    # The lines are stored once, as the text files.
+    assert sorted(os.listdir(f"{tmp_path}/files")) == ["left_out", "score", "train"]
+    assert rows(lines.where("file = 'train'").select("line")) == rows(spark.read.text(f"{tmp_path}/files/train"))
     left_out = rows(spark.read.parquet(f"{tmp_path}/files/left_out"))
     assert left_out == [("score", "1,5", "separator"), ("train", "1,5", "separator"), ("train", "4", "header"), ("train", "5", "separator")]
 
