@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
 import duckdb
 import pytest
 
 from tests.comparing import assert_same_rows, duckdb_rows
 from tests.conftest import data_dir
 from twinlens.operators.components import connected_components
-from twinlens.operators.similar_texts import most_similar
+from twinlens.operators.similar_texts import most_similar, similar_in_blocks
 from twinlens.plans import questions
 
 
@@ -86,3 +88,25 @@ def test_similar_texts_ignore_order_and_rank_ties_by_text(spark):
     assert sorted(tuple(x) for x in found) == [("b  a", 1, "A  b", 1.0), ("b  a", 2, "a b", 1.0)]
     empty = spark.createDataFrame([], schema)
     assert most_similar(empty, empty, 0.7, 2).count() == 0
+
+
+def test_pairs_that_only_share_words_stay_in_their_block(spark):
+    # Made-up vectors of length one: all of them share the word "all", few are similar.
+    def vectors(prefix, angles):
+        rows = []
+        for i, x in enumerate(angles):
+            a, b = math.cos(x), math.sin(x)
+            rows += [(f"{prefix}{i}", "all", a, 1.0), (f"{prefix}{i}", "other", b, b)]
+        return spark.createDataFrame(rows, "id string, word string, value double, rest double")
+
+    asked, known = [0.1 * i + 0.05 for i in range(15)], [0.03 * i + 0.02 for i in range(50)]
+    near = {(f"a{i}", f"k{j}"): math.cos(x - y) for i, x in enumerate(asked) for j, y in enumerate(known)}
+    for block_words in (8, 1000):
+        found = similar_in_blocks(vectors("a", asked), vectors("k", known), 0.95, 3, block_words).collect()
+        cosines = {(x.asked, x.known): x.similarity for x in found}
+        assert len(cosines) == len(found)
+        assert all(x == pytest.approx(near[pair]) for pair, x in cosines.items())
+        for i in range(len(asked)):
+            best = sorted((x for (a, _), x in near.items() if a == f"a{i}" and x >= 0.95), reverse=True)[:3]
+            assert sorted((x for (a, _), x in cosines.items() if a == f"a{i}"), reverse=True)[:3] == pytest.approx(best)
+    assert len(found) <= 4 * len(asked)
