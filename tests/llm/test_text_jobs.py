@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from twinlens.llm.decontamination import find_passages
-from twinlens.llm.ngram_join import group_similar_texts
+from twinlens.llm.ngram_join import families, group_similar_texts
 from twinlens.llm.secret_scan import ASSIGN, find_secrets, without_spans
 from twinlens.llm.sequence_packing import fewest_sequences, pack_pieces, tokenised_pieces
 from twinlens.llm.sharding import balanced_shards
@@ -189,3 +189,16 @@ def test_shards_keep_chains_of_links_together(spark):
     own = rows.toPandas().merge(shards, on="row").set_index("id")["shard"]
     assert all(own[x : x + 5].nunique() == 1 for x in range(0, 600, 6))
     assert sum(own[x : x + 9].nunique() > 1 for x in range(600, 1000, 10)) <= 10
+
+
+def test_chains_of_centres_make_no_large_family(spark):
+    # Each node shares a key with the next one; the last three stand apart from the chain.
+    chain = [(node, centre) for centre in range(100) for node in (centre, centre + 1)]
+    apart = spark.createDataFrame([*chain, (200, 200), (201, 200), (202, 200)], "node long, centre long")
+    found = {}
+    for node, family in families(apart, largest=10).collect():
+        found.setdefault(family, []).append(node)
+    assert max(map(len, found.values())) == 3
+    assert sorted(sorted(x) for x in found.values()) == [*([i, i + 1] for i in range(100)), [200, 201, 202]]
+    whole = {family for _, family in families(apart, largest=101).collect()}
+    assert whole == {0, 200}

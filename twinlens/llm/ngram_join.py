@@ -18,8 +18,8 @@ some segments must be equal: those are the join keys.
 
 Documents with equal sets are one node throughout.  All that share a key are
 first compared with the one among them that shares the most keys, of which the
-others are often copies.  If that leaves some of a key apart, everything that
-keys connect to them is compared with each other, in blocks.
+others are often copies.  If that leaves some of a key apart, they are compared
+with each other, in blocks, together with all that met the same one.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from twinlens.llm.blocks import compared_in_blocks, new_pairs, spanning
+from twinlens.llm.blocks import BLOCK, compared_in_blocks, new_pairs, spanning
 from twinlens.operators.components import connected_components
 from twinlens.sources.storage import stored
 from twinlens.llm.text_hashing import STEP, byte_class, distinct, hashed_words, mix, running, shingles
@@ -220,6 +220,20 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def families(apart: DataFrame, largest: int = BLOCK) -> DataFrame:
+    """(node, family) such that nodes with a common centre are in a family together.
+
+    ``apart`` has distinct pairs of node and centre.  All that centres connect is one
+    family while that fits in a block.  Chains of centres can connect most of a large
+    table, so beyond ``largest`` nodes each centre has a family of its own.
+    """
+    met = stored(connected_components(apart.select(F.col("node").alias("a"), F.col("centre").alias("b"))), "ngram-families")
+    large = met.groupBy("component").count().where(F.col("count") > largest).select("component")
+    small = met.join(large, "component", "left_anti").select("node", F.col("component").alias("family"))
+    chained = met.join(large, "component", "left_semi").select("node")
+    return small.unionAll(apart.join(chained, "node").select("node", F.col("centre").alias("family")))
+
+
 def group_similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents that are linked by similar word n-gram sets.
 
@@ -277,9 +291,8 @@ def group_similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> D
         .where("low < high")
         .select("node", "centre").distinct(), "ngram-apart"
     )
-    met = connected_components(apart.select(F.col("node").alias("a"), F.col("centre").alias("b")))
     compared = compared_in_blocks(
-        met.withColumnRenamed("component", "family").join(sets, "node"),
+        families(apart).join(sets, "node"),
         "family",
         partial(_compared, percent=percent),
         "a long, b long",
