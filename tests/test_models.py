@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from twinlens.operators import trees
 from twinlens.operators.features import as_vector
-from twinlens.operators.text_pair_models import PairFeatureSettings, fit_pair_pipeline
+from twinlens.operators.text_pair_models import PairFeatureSettings, fit_pair_pipeline, pair_partitions
 from twinlens.plans import text_pairs, vectors
 from twinlens.sources.tables import ensure_checkpoint_dir, read_table
 
@@ -162,3 +162,7 @@ def test_pairs_are_kept_as_tokens_between_passes(spark):
     train = spark.createDataFrame(pairs, "text1 string, text2 string, y double")
     fit_pair_pipeline(train, PairFeatureSettings(width=3, max_categories=4), Watched())
     assert [re.sub(r"#\d+", "", x) for x in kept] == ["tokens1, tokens2, y"]
+
+
+def test_partitions_of_pairs_grow_slower_than_their_number():
+    assert [pair_partitions(n) for n in (0, 78_000, 780_000, 7_800_000, 46_800_000)] == [8, 8, 16, 50, 123]
