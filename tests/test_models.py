@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from twinlens.operators import trees
+from twinlens.operators import text_pair_models, trees
 from twinlens.operators.features import as_vector
 from twinlens.operators.text_pair_models import PairFeatureSettings, fit_pair_pipeline, pair_partitions
 from twinlens.plans import text_pairs, vectors
@@ -164,5 +164,14 @@ def test_pairs_are_kept_as_tokens_between_passes(spark):
     assert [re.sub(r"#\d+", "", x) for x in kept] == ["tokens1, tokens2, y"]
 
 
+def test_tree_texts_share_their_word_vectors(spark, monkeypatch):
+    fitted = []
+    fit = text_pair_models.fit_word_vectors
+    monkeypatch.setattr(text_pair_models, "fit_word_vectors", lambda rows, tokens, size: fitted.append(tokens) or fit(rows, tokens, size))
+    lines = text_pairs.tree_debug_text(spark, data_dir("sf0.001"), rounds=2).collect()
+    assert {x.model for x in lines} == {"decision_tree", "boosted_trees", "forest_classifier", "forest_regressor"}
+    assert fitted == ["tokens1", "tokens2"]
+
+
 def test_partitions_of_pairs_grow_slower_than_their_number():
     assert [pair_partitions(n) for n in (0, 78_000, 780_000, 7_800_000, 46_800_000)] == [8, 8, 16, 50, 123]
