@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from twinlens.operators import word_vectors
 from twinlens.operators.word_vectors import embed, embed_by_join, fit_word_vectors, word_table
 
 SIDES = {"tokens1": "vec1", "tokens2": "vec2"}
@@ -32,3 +33,15 @@ def test_joining_without_words_or_texts(spark):
     assert found == [([0.0, 0.0], [0.0, 0.0]), ([0.0, 0.0], [0.5, 1.0])]
     assert {tuple(x.vec2) for x in embed_by_join(df, SIDES, words.limit(0), 2).collect()} == {(0.0, 0.0)}
     assert embed_by_join(df.limit(0), SIDES, words, 2).count() == 0
+
+
+def test_persisted_sentences_are_not_shuffled_before_training(spark, monkeypatch):
+    placed = []
+    spread = word_vectors.spread
+    monkeypatch.setattr(word_vectors, "spread", lambda rows, parts: placed.append(parts) or spread(rows, parts))
+    sentences = spark.createDataFrame([(["red", "cat", f"w{n}"],) for n in range(40)], "t array<string>").persist()
+    for parts in (3, 1):
+        words = word_table(fit_word_vectors(sentences, "t", 4, num_partitions=parts))
+        assert {x.word for x in words.collect()} == {"red", "cat", *(f"w{n}" for n in range(40))}
+    sentences.unpersist()
+    assert placed == [1]

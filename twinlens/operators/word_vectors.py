@@ -5,7 +5,7 @@ Word vectors come from Spark's ``Word2Vec`` with every word kept
 its known words' vectors divided by the number of all its tokens, unknown
 ones included; an empty text gives the zero vector.
 
-Training rows are placed by their content in partitions whose number follows from
+Sentences are dealt to partitions whose number follows from
 the number of rows; each trains on its share and the partial models are averaged.  The vocabulary and
 the weight matrices live on the driver and are broadcast, so ``min_count`` is
 exposed for very large vocabularies.
@@ -65,11 +65,13 @@ def fit_word_vectors(
     Unless it is given, the number of sentences decides it; cores and files never
     do.  With one part the same rows always give the same vectors; with more,
     Spark's learner takes a part's sentences in varying order, so vectors differ a
-    little each time.
+    little each time.  It deals sentences to its parts by itself, so those of a
+    persisted ``df`` are neither shuffled nor sorted before.
     """
     sentences = df.select(tokens).where(F.col(tokens).isNotNull())
     num_partitions = num_partitions or partial_models(sentences.count())
-    sentences = spread(sentences, num_partitions)
+    if num_partitions == 1 or not df.is_cached:
+        sentences = spread(sentences, num_partitions)
     w2v = Word2Vec(
         vectorSize=size,
         minCount=min_count,
