@@ -164,6 +164,24 @@ def test_pairs_are_kept_as_tokens_between_passes(spark):
     assert [re.sub(r"#\d+", "", x) for x in kept] == ["tokens1, tokens2, y"]
 
 
+def test_narrow_features_of_long_texts_are_kept_instead_of_tokens(spark):
+    kept = []
+
+    class Watched:
+        """A learner that notes which columns it reads from memory."""
+
+        def fit(self, rows):
+            cached = rows._jdf.queryExecution().withCachedData().toString()
+            kept.append(re.search(r"InMemoryRelation \[([^\]]*)\]", cached)[1])
+            return trees.tree_classifier(features="indexed").fit(rows)
+
+    pairs = [("the red cat sat on a mat", "a red cat is on the mat", 1.0), ("the red cat sat on a mat", "a dog ran", 0.0)] * 5
+    train = spark.createDataFrame(pairs, "text1 string, text2 string, y double")
+    for width in (3, 20):
+        fit_pair_pipeline(train, PairFeatureSettings(width=width, max_categories=4), Watched())
+    assert [re.sub(r"#\d+", "", x) for x in kept] == ["features, y", "tokens1, tokens2, y"]
+
+
 def test_tree_texts_share_their_word_vectors(spark, monkeypatch):
     fitted = []
     fit = text_pair_models.fit_word_vectors
